@@ -177,9 +177,9 @@ g AS (
 ), l AS (
   UNPIVOT g ON assessed_value, re_assessed_value, nr_assessed_value, fl_assessed_value INTO NAME col_name VALUE value
 )
-SELECT col_name, p AS prob, quantile_disc(value, p) AS value
-FROM l, (VALUES (0.25), (0.75)) AS t(p)
-GROUP BY col_name, p
+SELECT col_name, CAST(0.25 AS DOUBLE) AS prob, quantile_disc(value, 0.25) AS value FROM l GROUP BY col_name
+UNION ALL
+SELECT col_name, CAST(0.75 AS DOUBLE) AS prob, quantile_disc(value, 0.75) AS value FROM l GROUP BY col_name
 """
 
 IQR_FENCES_SQL = f"""
