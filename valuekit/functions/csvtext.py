@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from valuekit.functions.scalar import col_of
 
-FIELD_PATTERN = r'(?:^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+# Each field is matched together with the comma before it; the line gets a leading comma, so no
+# match is ever empty and empty fields are never skipped.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
 def raw_fields(line: Column | str) -> Column:
     """The fields of a CSV line as written, quotes included."""
-    return F.regexp_extract_all(col_of(line), F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), col_of(line)), F.lit(FIELD_PATTERN), 1)
 
 
 def unquote(field: Column) -> Column:

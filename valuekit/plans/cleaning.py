@@ -149,3 +149,46 @@ SELECT roll_number, roll_year, address, assessed_value, re_assessed_value, nr_as
        avg(assessed_value) OVER (PARTITION BY comm_name) AS avg_comm_value
 FROM c
 """
+
+TOP_COMMUNITIES_AFTER_CLEANING_SQL = f"""
+WITH c AS ({CLEAN_ASSESSMENTS_SQL}),
+m AS (SELECT comm_name, avg(assessed_value) AS mean_assessed_value, count(*) AS n FROM c GROUP BY comm_name)
+SELECT CAST(row_number() OVER (ORDER BY mean_assessed_value DESC, comm_name) AS INTEGER) AS rank,
+       comm_name, mean_assessed_value, n
+FROM m ORDER BY mean_assessed_value DESC, comm_name LIMIT 10
+"""
+
+INDEX_CATEGORIES_SQL = f"""
+WITH c AS ({CLEAN_ASSESSMENTS_SQL}),
+l AS (SELECT 'property_type' AS col_name, property_type AS category FROM c
+      UNION ALL SELECT 'comm_name', comm_name FROM c),
+n AS (SELECT col_name, category, count(*) AS n FROM l GROUP BY ALL)
+SELECT col_name, category, n,
+       CAST(row_number() OVER (PARTITION BY col_name ORDER BY n DESC, category) - 1 AS INTEGER) AS category_index
+FROM n
+"""
+
+KEYED_SPLIT_SQL = f"""
+WITH e AS ({ENGINEER_FEATURES_SQL}),
+h AS (SELECT roll_number, roll_year,
+             ((roll_number % 2147483647) * 48271 + 42) % 2147483647 AS h FROM e),
+b AS (SELECT roll_number, roll_year, (h * h) % 2147483647 AS b FROM h)
+SELECT roll_number, roll_year, CASE WHEN b % 100 < 80 THEN 'train' ELSE 'test' END AS side,
+       CASE WHEN b % 100 < 80 THEN CAST((b // 100) % 5 AS INTEGER) END AS fold
+FROM b
+"""
+
+MODEL_INPUT_VALIDATION_SQL = f"""
+WITH e AS ({ENGINEER_FEATURES_SQL}),
+r AS (
+  SELECT roll_number, roll_year, concat_ws(',',
+    CASE WHEN assessed_value IS NULL OR isnan(assessed_value) OR isinf(assessed_value) THEN 'assessed_value' END,
+    CASE WHEN land_size_sf IS NULL OR isnan(land_size_sf) OR isinf(land_size_sf) THEN 'land_size_sf' END,
+    CASE WHEN property_age IS NULL THEN 'property_age' END,
+    CASE WHEN price_per_sqft IS NULL OR isnan(price_per_sqft) OR isinf(price_per_sqft) THEN 'price_per_sqft' END,
+    CASE WHEN avg_comm_value IS NULL OR isnan(avg_comm_value) OR isinf(avg_comm_value) THEN 'avg_comm_value' END,
+    CASE WHEN re_assessed_value IS NULL OR isnan(re_assessed_value) OR isinf(re_assessed_value) THEN 're_assessed_value' END
+  ) AS reason FROM e
+)
+SELECT * FROM r WHERE reason <> ''
+"""

@@ -71,7 +71,7 @@ def residual_vs_predicted_grid(spark: SparkSession, data_dir: str, bins: int = 3
 
 # Reference SQL (DuckDB) -----------------------------------------------------------------------
 
-_FIELDS = """regexp_extract_all(line, '(?:^|,)("[^"]*(?:""[^"]*)*"|[^,]*)', 1)"""
+_FIELDS = """regexp_extract_all(',' || line, ',("[^"]*(?:""[^"]*)*"|[^,]*)', 1)"""
 
 
 def _unquote(expr: str) -> str:

@@ -87,6 +87,9 @@ RAW_COLUMNS = (
     "multipolygon",
 )
 
+# The assessment keys of the JSON feed and of the CSV export, in the order those sources list them.
+FEED_COLUMNS = ("roll_year", "roll_number") + tuple(c for c in RAW_COLUMNS if c not in ("roll_year", "roll_number"))
+
 # Types of the raw columns, as a CSV reader infers them.
 RAW_TYPES = {
     "roll_number": "bigint",
