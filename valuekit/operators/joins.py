@@ -1,8 +1,9 @@
 """Attaching small statistics tables to large tables.
 
-Statistics tables (one row per column, per group or per bin) are materialised first, so their size
-is known. A table under the row bound is broadcast and the large side is not shuffled at all; a
-larger one goes through a regular shuffle join, where adaptive execution splits skewed keys.
+Statistics tables have one row per column, group or bin. Joins to them are planned as ordinary
+equi-joins: adaptive execution broadcasts the statistics side once it has measured it, so the large
+side is not shuffled, and otherwise splits skewed join partitions. Callers add an explicit
+broadcast hint only where the row count has a fixed bound, such as one row per profiled column.
 """
 
 from __future__ import annotations
@@ -10,19 +11,6 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# Row bound for broadcasting a materialised statistics table (a few hundred bytes per row).
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``small`` with a broadcast hint when its row count is at most ``limit``.
-
-    Counting runs the plan, so pass a materialised (checkpointed or written) table.
-    """
-    n = small.count()
-    return F.broadcast(small) if n <= limit else small
 
 
 def null_safe_join(

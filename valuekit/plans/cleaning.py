@@ -10,7 +10,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from valuekit.functions.scalar import age_guarded, age_plain, smoothed_ratio
 from valuekit.operators.groups import with_group_mean

@@ -7,7 +7,6 @@ Each job takes a Spark session and the folder holding the tables, and returns a
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from valuekit.functions.scalar import age_guarded, age_plain, smoothed_ratio
 from valuekit.operators.categories import index_categories, one_hot_encode

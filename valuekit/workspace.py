@@ -56,9 +56,3 @@ class Workspace:
         path = self.path(name)
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared folder."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
