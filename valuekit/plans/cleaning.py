@@ -1,6 +1,6 @@
 """Cleaning and feature derivation of raw assessments, and the jobs that run them on a table folder.
 
-``clean_table`` follows the original cleaning stage step by step: the order is part of the result
+``clean_table`` runs the cleaning steps in a fixed order, and the order is part of the result
 (the distinct runs before filling, so rows equal only after filling all stay; the fences come from
 the unfiltered, filled rows). ``engineer_features`` then adds the model features.
 """
@@ -95,8 +95,8 @@ def clean_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned_assessments(spark, data_dir)
 
 
-def clean_with_reference_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned assessments with quartiles at a rank error of 0.1, as the original cleaning stage ran."""
+def clean_with_coarse_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned assessments with coarse sketch quartiles (rank error 0.1) for the fences."""
     return cleaned_assessments(spark, data_dir, relative_error=0.1)
 
 

@@ -1,7 +1,7 @@
 """Column names and constants of the assessment data, gathered in one frozen dataclass.
 
-Operators name no housing column themselves; jobs pass a spec. ``DEFAULT_SPEC`` carries the values the
-original cleaning and training code used.
+Operators name no housing column themselves; jobs pass a spec. ``DEFAULT_SPEC`` carries the column
+names and settings of the assessment roll: defaults, fence width, split seed and model settings.
 """
 
 from __future__ import annotations
