@@ -45,6 +45,16 @@ def test_grouped_quantiles_brute_force(spark):
             assert got_l[(g, p)] == pytest.approx(float(np.quantile(s, p)), rel=1e-12, abs=1e-9)
 
 
+def test_narrowing_passes_stay_exact(spark):
+    rng = random.Random(9)
+    vals = [float(rng.choice([7, 7, rng.randint(0, 100000)])) for _ in range(30000)]
+    df = spark.createDataFrame([("g", v) for v in vals] + [("h", 1.0)], "g string, v double")
+    probs = [0.01, 0.25, 0.5, 0.9, 1.0]
+    got = {r.prob: r.value for r in exact_quantiles(df, ["g"], "v", probs, accuracy=100, final_limit=50).collect() if r.g == "g"}
+    s = sorted(vals)
+    assert got == {p: s[max(1, math.ceil(p * len(s))) - 1] for p in probs}
+
+
 def test_approx_quantile_rank_error(spark):
     rng = random.Random(5)
     vals = [rng.random() for _ in range(50000)]

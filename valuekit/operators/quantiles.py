@@ -17,25 +17,23 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from valuekit.operators.joins import null_safe_join
+from valuekit.workspace import shared_root
 
-# Sketch accuracy of the bracketing pass; the rank error of the sketch is n / accuracy.
+# Sketch accuracy of the bracketing passes; the sketch's rank error is n / accuracy.
 DEFAULT_ACCURACY = 10_000
+# The sketch is read at this many evenly spaced probabilities to bracket any rank.
+SKETCH_GRID = 1000
+# Largest bracket (rows) whose distinct values may meet in one running count.
+FINAL_LIMIT = 200_000
+# Refinement passes allowed before the final count; each narrows a bracket about 300-fold.
+MAX_ROUNDS = 8
 
 
-def _bracket_probs(probs: list[float], accuracy: int) -> list[float]:
-    delta = 3.0 / accuracy
-    out: list[float] = []
-    for p in probs:
-        out.append(min(1.0, max(0.0, p - delta)))
-        out.append(min(1.0, max(0.0, p + delta)))
-    return out
-
-
-def _rank_exprs(p: float, method: str) -> list[tuple[str, F.Column]]:
+def _rank_exprs(p: float, method: str) -> list[tuple[str, Column]]:
     n = F.col("n")
     if method == "discrete":
         return [("k", F.greatest(F.lit(1), F.ceil(F.lit(p) * n)).cast("long"))]
@@ -45,6 +43,22 @@ def _rank_exprs(p: float, method: str) -> list[tuple[str, F.Column]]:
     raise ValueError(f"unknown quantile method {method!r}")
 
 
+def _bracket(sk: Column, k: Column, n: Column, vmin: Column, vmax: Column, accuracy: int) -> tuple[Column, Column]:
+    """Values at sketch grid points whose ranks surely fall below and above rank ``k`` of ``n``.
+
+    A grid value at probability i/G holds some rank within n/accuracy of i·n/G, so stepping the
+    index by that margin (plus one) past ``k`` gives a value at or below the k-th, and one at or
+    above it. Indices past either end use the exact minimum or maximum.
+    """
+    g = SKETCH_GRID
+    margin = n.cast("double") / F.lit(float(accuracy)) + F.lit(1.0)
+    i_lo = F.floor((k.cast("double") - 1.0 - margin) * F.lit(float(g)) / n).cast("int")
+    i_hi = F.ceil((k.cast("double") + margin) * F.lit(float(g)) / n).cast("int")
+    lo = F.when(i_lo <= 0, vmin).otherwise(F.element_at(sk, F.least(i_lo, F.lit(g)) + 1))
+    hi = F.when(i_hi >= g, vmax).otherwise(F.element_at(sk, F.greatest(i_hi, F.lit(0)) + 1))
+    return lo, hi
+
+
 def order_statistics(
     values: DataFrame,
     group_cols: list[str],
@@ -52,54 +66,86 @@ def order_statistics(
     probs: list[float],
     method: str = "discrete",
     accuracy: int = DEFAULT_ACCURACY,
+    final_limit: int = FINAL_LIMIT,
 ) -> DataFrame:
     """Exact order statistics behind each probability, per group.
 
     Returns ``group_cols + [prob_index, which, k, n, value]`` where ``which`` names the rank
     (``k`` for discrete quantiles, ``lo``/``hi`` for the two neighbours of an interpolated one).
     Null, NaN and infinite values must be removed by the caller.
+
+    Brackets wider than ``final_limit`` rows are narrowed by further sketch passes over the rows
+    inside them, so the final running count never holds more than ``final_limit`` values per rank,
+    whatever the size of the group.
     """
     if not group_cols:
         raise ValueError("order_statistics needs at least one group column")
     v = F.col(value_col)
-    sketch_probs = _bracket_probs(probs, accuracy)
+    grid = [i / SKETCH_GRID for i in range(SKETCH_GRID + 1)]
     stats = values.groupBy(*group_cols).agg(
         F.count(v).alias("n"),
         F.min(v).alias("vmin"),
         F.max(v).alias("vmax"),
-        F.percentile_approx(v, sketch_probs, accuracy).alias("sk"),
+        F.percentile_approx(v, grid, accuracy).alias("sk"),
     )
     target_structs = []
     for j, p in enumerate(probs):
         for which, k in _rank_exprs(p, method):
-            lo = F.when(F.lit(sketch_probs[2 * j]) <= 0.0, F.col("vmin")).otherwise(F.col("sk")[2 * j])
-            hi = F.when(F.lit(sketch_probs[2 * j + 1]) >= 1.0, F.col("vmax")).otherwise(F.col("sk")[2 * j + 1])
-            target_structs.append(
-                F.struct(
-                    F.lit(j).alias("prob_index"),
-                    F.lit(which).alias("which"),
-                    k.alias("k"),
-                    lo.alias("lo"),
-                    hi.alias("hi"),
-                )
-            )
+            target_structs.append(F.struct(F.lit(j).alias("prob_index"), F.lit(which).alias("which"), k.alias("k")))
     targets = stats.filter(F.col("n") > 0).select(
-        *group_cols, "n", "vmin", "vmax", F.explode(F.array(*target_structs)).alias("t")
-    ).select(*group_cols, "n", "vmin", "vmax", "t.*")
+        *group_cols, "n", "vmin", "vmax", "sk", F.explode(F.array(*target_structs)).alias("t")
+    ).select(*group_cols, "n", "vmin", "vmax", "sk", "t.*")
+    lo, hi = _bracket(F.col("sk"), F.col("k"), F.col("n"), F.col("vmin"), F.col("vmax"), accuracy)
     tid = F.concat_ws("\u0001", *[F.col(c).cast("string") for c in group_cols], F.col("prob_index"), F.col("which"))
-    # Targets hold one row per group and rank; they and the picks are reused, so keep them cached.
-    targets = targets.withColumn("tid", F.xxhash64(tid, *[F.col(c).isNull() for c in group_cols])).persist()
+    # Targets hold one row per group and rank; they are reused by every pass, so keep them cached.
+    targets = (
+        targets.withColumn("lo", lo)
+        .withColumn("hi", hi)
+        .withColumn("tid", F.xxhash64(tid, *[F.col(c).isNull() for c in group_cols]))
+        .drop("sk")
+        .persist()
+    )
+    if (targets.agg(F.max("n")).first()[0] or 0) > final_limit:
+        targets = _narrow(values, group_cols, value_col, targets, accuracy, final_limit)
 
     picks = _select(values, group_cols, value_col, targets).persist()
     missing = targets.join(picks.select("tid"), "tid", "left_anti")
     if not missing.isEmpty():
-        # A bracket missed its rank (a group much smaller than the sketch accuracy): redo those
-        # targets over the whole range of their group, which is exact.
+        # A bracket missed its rank (possible for groups much smaller than the sketch accuracy):
+        # redo those targets over the whole range of their group, which is exact.
         widened = missing.withColumn("lo", F.col("vmin")).withColumn("hi", F.col("vmax"))
         picks = picks.unionByName(_select(values, group_cols, value_col, widened))
     return targets.join(picks, "tid").select(*group_cols, "prob_index", "which", "k", "n", "value")
 
 
+def _narrow(
+    values: DataFrame, group_cols: list[str], value_col: str, targets: DataFrame, accuracy: int, final_limit: int
+) -> DataFrame:
+    """Re-sketch the rows inside each wide bracket until every bracket holds at most ``final_limit`` rows."""
+    v = F.col(value_col)
+    grid = [i / SKETCH_GRID for i in range(SKETCH_GRID + 1)]
+    for _ in range(MAX_ROUNDS):
+        joined = null_safe_join(values.select(*group_cols, value_col), targets.select(*group_cols, "tid", "lo", "hi"), group_cols)
+        sizes = joined.filter(v <= F.col("hi")).groupBy("tid").agg(
+            F.sum(F.when(v < F.col("lo"), 1).otherwise(0)).alias("below"),
+            F.sum(F.when(v >= F.col("lo"), 1).otherwise(0)).alias("inside"),
+        )
+        sized = targets.join(sizes, "tid", "left").fillna(0, ["below", "inside"]).persist()
+        wide = sized.filter(F.col("inside") > final_limit)
+        if wide.isEmpty():
+            return targets
+        inner = joined.join(wide.select("tid"), "tid").filter((v >= F.col("lo")) & (v <= F.col("hi")))
+        sk = inner.groupBy("tid").agg(F.percentile_approx(v, grid, accuracy).alias("sk"))
+        k2 = F.col("k") - F.col("below")
+        lo, hi = _bracket(F.col("sk"), k2, F.col("inside"), F.col("lo"), F.col("hi"), accuracy)
+        refined = wide.join(sk, "tid").select(*targets.columns[: targets.columns.index("lo")], lo.alias("lo"), hi.alias("hi"), "tid")
+        kept = sized.filter(F.col("inside") <= final_limit).select(*targets.columns)
+        # Cut the lineage each round so later plans do not nest every earlier round.
+        shared_root(values.sparkSession)
+        targets = kept.unionByName(refined.select(*targets.columns)).checkpoint(eager=True)
+    return targets
+
+
 def _select(values: DataFrame, group_cols: list[str], value_col: str, targets: DataFrame) -> DataFrame:
     """Pick the k-th value of each target from the rows inside its bracket.
 
@@ -136,13 +182,14 @@ def exact_quantiles(
     probs: list[float],
     method: str = "discrete",
     accuracy: int = DEFAULT_ACCURACY,
+    final_limit: int = FINAL_LIMIT,
 ) -> DataFrame:
     """Exact quantiles per group as ``group_cols + [prob, value, n]``.
 
     ``discrete``: the ``ceil(p·n)``-th smallest value, a data value (as ``percentile_disc``).
     ``linear``: the value at position ``1 + (n-1)·p``, interpolated between neighbours.
     """
-    stats = order_statistics(values, group_cols, value_col, probs, method, accuracy)
+    stats = order_statistics(values, group_cols, value_col, probs, method, accuracy, final_limit)
     prob_of = F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("prob_index") + 1)
     if method == "discrete":
         return stats.select(*group_cols, prob_of.alias("prob"), "value", "n")
