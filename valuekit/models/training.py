@@ -149,7 +149,7 @@ class CrossValidation:
 
 
 def cross_validate_linear(
-    train: DataFrame, spec: AssessmentSpec = DEFAULT_SPEC, parallelism: int = 4
+    train: DataFrame, spec: AssessmentSpec = DEFAULT_SPEC, parallelism: int = 9
 ) -> CrossValidation:
     """Mean fold RMSE of the linear model at each grid point, folds taken from the ``fold`` column.
 

@@ -232,30 +232,40 @@ def correlation_matrix(df: DataFrame, cols: list[str] | tuple[str, ...]) -> Data
     """Pearson correlation of every ordered pair of columns: ``(col_a, col_b, r)``.
 
     Each pair uses the rows where both values are finite. ``r`` is null with fewer than two such
-    rows or no spread in either column; the diagonal is 1 where defined. All pairs come from one
-    aggregate pass.
+    rows or no spread in either column; the diagonal is 1 where defined. Every row emits one entry
+    per unordered pair inside its task, and four co-moment aggregates per pair combine map-side,
+    so one pass with a small shuffle covers all pairs.
     """
     cols = list(cols)
     masked = df.select(*[F.when(is_finite(c), F.col(c).cast("double")).alias(c) for c in cols])
-    aggs = []
-    for a_i, a in enumerate(cols):
-        for b in cols[a_i:]:
-            aggs += [
-                F.regr_sxy(F.col(b), F.col(a)).alias(f"sxy|{a}|{b}"),
-                F.regr_sxx(F.col(b), F.col(a)).alias(f"sxx|{a}|{b}"),
-                F.regr_syy(F.col(b), F.col(a)).alias(f"syy|{a}|{b}"),
-                F.regr_count(F.col(b), F.col(a)).alias(f"n|{a}|{b}"),
-            ]
-    wide = masked.agg(*aggs)
-    entries = []
-    for a_i, a in enumerate(cols):
-        for b_i, b in enumerate(cols):
-            lo_c, hi_c = (a, b) if a_i <= b_i else (b, a)
-            sxy, sxx, syy, n = (F.col(f"`{k}|{lo_c}|{hi_c}`") for k in ("sxy", "sxx", "syy", "n"))
-            defined = (n >= 2) & (sxx > 0) & (syy > 0)
-            r = F.lit(1.0) if a == b else F.try_divide(sxy, F.sqrt(sxx * syy))
-            entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.when(defined, r).alias("r")))
-    return wide.select(F.explode(F.array(*entries)).alias("e")).select("e.col_a", "e.col_b", "e.r")
+    pairs = [
+        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).alias("x"), F.col(b).alias("y"))
+        for i, a in enumerate(cols)
+        for b in cols[i:]
+    ]
+    moments = (
+        masked.select(F.explode(F.array(*pairs)).alias("p"))
+        .select("p.*")
+        .groupBy("a", "b")
+        .agg(
+            F.regr_count("y", "x").alias("n"),
+            F.regr_sxy("y", "x").alias("sxy"),
+            F.regr_sxx("y", "x").alias("sxx"),
+            F.regr_syy("y", "x").alias("syy"),
+        )
+    )
+    defined = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    r = F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))))
+    # Both orders of each pair come from the same aggregate row, so the pass is not repeated.
+    both = F.when(
+        F.col("a") == F.col("b"), F.array(F.struct(F.col("a").alias("col_a"), F.col("b").alias("col_b")))
+    ).otherwise(
+        F.array(
+            F.struct(F.col("a").alias("col_a"), F.col("b").alias("col_b")),
+            F.struct(F.col("b").alias("col_a"), F.col("a").alias("col_b")),
+        )
+    )
+    return moments.select(F.explode(both).alias("k"), F.when(defined, r).alias("r")).select("k.col_a", "k.col_b", "r")
 
 
 def box_stats(

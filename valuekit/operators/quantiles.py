@@ -1,16 +1,16 @@
 """Exact and approximate quantiles per group, without holding a group in one task.
 
-Exact quantiles are found by selection in two passes over the data:
+Exact quantiles are found by selection. Each wanted rank gets a bracket of values known to
+contain it; rows below the bracket are counted, the distinct values inside it are counted, and a
+running count over those few values picks the exact order statistic.
 
-1. One aggregate per group gives the count, minimum, maximum and a mergeable quantile sketch
-   (``percentile_approx``) evaluated just below and just above each wanted probability.
-2. Rows are counted below the lower bracket value, and the distinct values inside the bracket are
-   counted. Only the bracket's distinct values (about ``6 / accuracy`` of a group) reach the final
-   running count that picks the exact order statistic.
+- A group of at most ``final_limit`` rows uses its whole range as the bracket.
+- A larger group is sketched (``percentile_approx``, a mergeable summary built map-side) and the
+  sketch's grid values bracket each rank; brackets still wider than ``final_limit`` rows are
+  re-sketched over their own rows until they are narrow enough.
 
-Both passes aggregate map-side, so a group holding a third of all rows costs no more than any other.
-A bracket that misses its rank (possible for groups much smaller than ``accuracy``) is redone over
-the group's whole range, which is exact and cheap for small groups.
+Every pass aggregates map-side, so a group holding a third of all rows costs no more than any other,
+and the final running count never sees more than ``final_limit`` values per rank.
 """
 
 from __future__ import annotations
@@ -81,37 +81,45 @@ def order_statistics(
     if not group_cols:
         raise ValueError("order_statistics needs at least one group column")
     v = F.col(value_col)
-    grid = [i / SKETCH_GRID for i in range(SKETCH_GRID + 1)]
-    stats = values.groupBy(*group_cols).agg(
-        F.count(v).alias("n"),
-        F.min(v).alias("vmin"),
-        F.max(v).alias("vmax"),
-        F.percentile_approx(v, grid, accuracy).alias("sk"),
-    )
+    stats = values.groupBy(*group_cols).agg(F.count(v).alias("n"), F.min(v).alias("vmin"), F.max(v).alias("vmax"))
     target_structs = []
     for j, p in enumerate(probs):
         for which, k in _rank_exprs(p, method):
             target_structs.append(F.struct(F.lit(j).alias("prob_index"), F.lit(which).alias("which"), k.alias("k")))
     targets = stats.filter(F.col("n") > 0).select(
-        *group_cols, "n", "vmin", "vmax", "sk", F.explode(F.array(*target_structs)).alias("t")
-    ).select(*group_cols, "n", "vmin", "vmax", "sk", "t.*")
-    lo, hi = _bracket(F.col("sk"), F.col("k"), F.col("n"), F.col("vmin"), F.col("vmax"), accuracy)
+        *group_cols, "n", "vmin", "vmax", F.explode(F.array(*target_structs)).alias("t")
+    ).select(*group_cols, "n", "vmin", "vmax", "t.*")
     tid = F.concat_ws("\u0001", *[F.col(c).cast("string") for c in group_cols], F.col("prob_index"), F.col("which"))
-    # Targets hold one row per group and rank; they are reused by every pass, so keep them cached.
+    # Targets hold one row per group and rank; every pass reuses them, so keep them cached. A
+    # group's whole range is an exact bracket, and a small enough one for groups up to final_limit.
     targets = (
-        targets.withColumn("lo", lo)
-        .withColumn("hi", hi)
+        targets.withColumn("lo", F.col("vmin"))
+        .withColumn("hi", F.col("vmax"))
         .withColumn("tid", F.xxhash64(tid, *[F.col(c).isNull() for c in group_cols]))
-        .drop("sk")
         .persist()
     )
-    if (targets.agg(F.max("n")).first()[0] or 0) > final_limit:
-        targets = _narrow(values, group_cols, value_col, targets, accuracy, final_limit)
+    largest = targets.agg(F.max("n")).first()[0] or 0
+    if largest <= final_limit:
+        picks = _select(values, group_cols, value_col, targets)
+        return targets.join(picks, "tid").select(*group_cols, "prob_index", "which", "k", "n", "value")
 
+    grid = [i / SKETCH_GRID for i in range(SKETCH_GRID + 1)]
+    sketches = values.groupBy(*group_cols).agg(F.percentile_approx(v, grid, accuracy).alias("sk"))
+    with_sk = null_safe_join(targets, sketches, group_cols, "left")
+    lo, hi = _bracket(F.col("sk"), F.col("k"), F.col("n"), F.col("vmin"), F.col("vmax"), accuracy)
+    big = F.col("n") > final_limit
+    shared_root(values.sparkSession)
+    targets = (
+        with_sk.withColumn("lo", F.when(big, lo).otherwise(F.col("vmin")))
+        .withColumn("hi", F.when(big, hi).otherwise(F.col("vmax")))
+        .select(*targets.columns)
+        .checkpoint(eager=True)
+    )
+    targets = _narrow(values, group_cols, value_col, targets, accuracy, final_limit)
     picks = _select(values, group_cols, value_col, targets).persist()
     missing = targets.join(picks.select("tid"), "tid", "left_anti")
     if not missing.isEmpty():
-        # A bracket missed its rank (possible for groups much smaller than the sketch accuracy):
+        # A bracket missed its rank (the sketch's bound is probabilistic in its merge order):
         # redo those targets over the whole range of their group, which is exact.
         widened = missing.withColumn("lo", F.col("vmin")).withColumn("hi", F.col("vmax"))
         picks = picks.unionByName(_select(values, group_cols, value_col, widened))
