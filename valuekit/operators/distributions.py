@@ -237,22 +237,23 @@ def correlation_matrix(df: DataFrame, cols: list[str] | tuple[str, ...]) -> Data
     so one pass with a small shuffle covers all pairs.
     """
     cols = list(cols)
-    masked = df.select(*[F.when(is_finite(c), F.col(c).cast("double")).alias(c) for c in cols])
-    pairs = [
-        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).alias("x"), F.col(b).alias("y"))
-        for i, a in enumerate(cols)
-        for b in cols[i:]
-    ]
-    moments = (
-        masked.select(F.explode(F.array(*pairs)).alias("p"))
-        .select("p.*")
-        .groupBy("a", "b")
-        .agg(
-            F.regr_count("y", "x").alias("n"),
-            F.regr_sxy("y", "x").alias("sxy"),
-            F.regr_sxx("y", "x").alias("sxx"),
-            F.regr_syy("y", "x").alias("syy"),
-        )
+    values = F.array(*[F.when(is_finite(c), F.col(c).cast("double")) for c in cols])
+    # One literal list of column-index pairs; each row picks its two values by index.
+    index_pairs = F.array(
+        *[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in range(len(cols)) for j in range(i, len(cols))]
+    )
+    exploded = df.select(values.alias("v"), F.explode(index_pairs).alias("p")).select(
+        F.col("p.i").alias("i"), F.col("p.j").alias("j"), F.col("v")[F.col("p.i")].alias("x"), F.col("v")[F.col("p.j")].alias("y")
+    )
+    sums = exploded.groupBy("i", "j").agg(
+        F.regr_count("y", "x").alias("n"),
+        F.regr_sxy("y", "x").alias("sxy"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"),
+    )
+    names = F.array(*[F.lit(c) for c in cols])
+    moments = sums.select(
+        F.element_at(names, F.col("i") + 1).alias("a"), F.element_at(names, F.col("j") + 1).alias("b"), "n", "sxy", "sxx", "syy"
     )
     defined = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
     r = F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))))

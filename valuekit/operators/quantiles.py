@@ -101,7 +101,8 @@ def order_statistics(
     largest = targets.agg(F.max("n")).first()[0] or 0
     if largest <= final_limit:
         picks = _select(values, group_cols, value_col, targets)
-        return targets.join(picks, "tid").select(*group_cols, "prob_index", "which", "k", "n", "value")
+        # One row per target; callers often read it twice (values and derived bounds), so cache it.
+        return targets.join(picks, "tid").select(*group_cols, "prob_index", "which", "k", "n", "value").persist()
 
     grid = [i / SKETCH_GRID for i in range(SKETCH_GRID + 1)]
     sketches = values.groupBy(*group_cols).agg(F.percentile_approx(v, grid, accuracy).alias("sk"))
@@ -123,7 +124,7 @@ def order_statistics(
         # redo those targets over the whole range of their group, which is exact.
         widened = missing.withColumn("lo", F.col("vmin")).withColumn("hi", F.col("vmax"))
         picks = picks.unionByName(_select(values, group_cols, value_col, widened))
-    return targets.join(picks, "tid").select(*group_cols, "prob_index", "which", "k", "n", "value")
+    return targets.join(picks, "tid").select(*group_cols, "prob_index", "which", "k", "n", "value").persist()
 
 
 def _narrow(
