@@ -44,8 +44,8 @@ def test_linear_matches_objective(spark, reg, l1):
     model = T.fit(df, T.linear_estimator(SPEC, reg, l1), SPEC)
     terms = dict(T.coefficients(model, SPEC))
     b0, beta = elastic_net_reference(np.column_stack([x1, x2]), y, reg, l1)
-    assert terms["intercept"] == pytest.approx(b0, rel=1e-4, abs=1e-4)
-    assert [terms["x1"], terms["x2"]] == pytest.approx(list(beta), rel=1e-4)
+    assert terms["intercept"] == pytest.approx(b0, rel=1e-6, abs=1e-6)
+    assert [terms["x1"], terms["x2"]] == pytest.approx(list(beta), rel=1e-6)
 
 
 def test_tree_laws_and_rerun(spark):

@@ -92,7 +92,7 @@ def linear_estimator(spec: AssessmentSpec = DEFAULT_SPEC, reg: float | None = No
         regParam=spec.reg_param if reg is None else reg,
         elasticNetParam=spec.elastic_net_param if l1 is None else l1,
         maxIter=spec.max_iter,
-        tol=1e-6,
+        tol=spec.tol,
         standardization=True,
         fitIntercept=True,
         solver="auto",

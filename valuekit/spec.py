@@ -55,6 +55,8 @@ class AssessmentSpec:
     reg_param: float = 0.3
     elastic_net_param: float = 0.8
     max_iter: int = 100
+    # Convergence tolerance of the linear solver; tight, so fits land on the objective's minimiser.
+    tol: float = 1e-10
 
     @property
     def fill_defaults(self) -> dict[str, object]:
