@@ -18,6 +18,6 @@ def test_round_trip_odd_values(spark, tmp_path):
     df = spark.createDataFrame(rows, schema)
     path = str(tmp_path / "out")
     csv_sink(df, path)
-    csv_sink(df, path)
+    csv_sink(df, path, mode="overwrite")
     back = read_csv_folder(spark, path, schema).collect()
     assert sorted(map(tuple, back), key=repr) == sorted(rows, key=repr)

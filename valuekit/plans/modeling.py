@@ -76,7 +76,7 @@ def train_and_evaluate_table(
     model = T.fit(train, T.linear_estimator(spec), spec)
     model.write().overwrite().save(ws.path("model"))
     preds = ws.write_parquet(T.predictions_with_text(model, test, spec), "test_predictions")
-    csv_sink(preds.select("features", spec.label, "prediction"), ws.path("predictions"))
+    csv_sink(preds.select("features", spec.label, "prediction"), ws.path("predictions"), mode="overwrite")
     m = regression_metrics(preds, spec.label, "prediction").first()
     metrics = {"n": m["n"], "rmse": m["rmse"], "r2": m["r2"], "mae": m["mae"]}
     log.info("test metrics: %s", metrics)
@@ -251,7 +251,7 @@ def cleaned_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     from valuekit.plans.cleaning import cleaned_assessments
 
     cleaned = cleaned_assessments(spark, data_dir, workspace=ws)
-    csv_sink(cleaned, ws.path("cleaned_csv"))
+    csv_sink(cleaned, ws.path("cleaned_csv"), mode="overwrite")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in cleaned.schema.fields)
     return read_csv_folder(spark, ws.path("cleaned_csv"), schema)
 

@@ -24,10 +24,11 @@ WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
 READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": _EMPTY_MARK}
 
 
-def csv_sink(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as a folder of CSV part files, each with a header.
 
-    Doubles are written in the JVM's round-tripping text, so they read back bit for bit.
+    Doubles are written in the JVM's round-tripping text, so they read back bit for bit. An existing
+    folder is an error unless ``mode`` says otherwise (jobs replace only folders of their own run).
     """
     df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
