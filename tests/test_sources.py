@@ -112,3 +112,34 @@ def test_ingest_falls_back_to_export(spark, tmp_path):
     )
     with pytest.raises(NoSourceRowsError):
         ingest_raw(spark, str(empty))
+
+
+def test_json_records_to_table(spark):
+    from valuekit.sources.feed import json_records_to_table
+
+    df = spark.createDataFrame([('[{"a":"1"},{"b":2,"g":{"t":[1]}}]',)], "body string")
+    out = json_records_to_table(df, "body")
+    assert out.columns == ["a", "b", "g"]
+    assert [tuple(r) for r in out.collect()] == [("1", None, None), (None, "2", '{"t":[1]}')]
+
+
+def test_csv_scans_and_shards(spark, tmp_path):
+    from valuekit.operators.distributions import column_range
+    from valuekit.sources.files import csv_dir_scan, csv_scan, csv_sink, union_shards
+
+    # A made-up field with doubled quotes and a comma.
+    path = tmp_path / "one.csv"
+    path.write_text('name,n\n"say ""hi"", ok",7\n', encoding="utf-8")
+    typed = csv_scan(spark, str(path))
+    assert [tuple(r) for r in typed.collect()] == [('say "hi", ok', 7)]
+    (tmp_path / "dir").mkdir()
+    (tmp_path / "dir" / "a.csv").write_text("code\n005\n", encoding="utf-8")
+    (tmp_path / "dir" / "notes.txt").write_text("ignored\n", encoding="utf-8")
+    assert [r.code for r in csv_dir_scan(spark, str(tmp_path / "dir")).collect()] == ["005"]
+    df = spark.createDataFrame([(1.0, 2.0), (1.0, 5.0)], "x double, y double")
+    csv_sink(df, str(tmp_path / "r1"))
+    csv_sink(df, str(tmp_path / "r2"))
+    both = union_shards(spark, [str(tmp_path / "r1"), str(tmp_path / "r2")], "x double, y double")
+    assert both.count() == 4
+    rng = {r.col_name: (r.lo, r.hi) for r in column_range(both, ["x", "y"]).collect()}
+    assert rng == {"x": (1.0, 1.0), "y": (2.0, 5.0)}

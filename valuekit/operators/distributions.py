@@ -46,6 +46,15 @@ def value_ranges(values: DataFrame, group_cols: list[str], value_col: str) -> Da
     )
 
 
+def column_range(df: DataFrame, cols: list[str] | tuple[str, ...]) -> DataFrame:
+    """``(col_name, lo, hi)``: the minimum and maximum of each column's finite values, in one pass."""
+    from valuekit.operators.quantiles import value_long
+
+    return value_ranges(value_long(df, cols), ["col_name"], "value").select(
+        "col_name", F.col("vmin").alias("lo"), F.col("vmax").alias("hi")
+    )
+
+
 def histogram(
     values: DataFrame,
     group_cols: list[str],

@@ -44,3 +44,32 @@ def read_csv_folder(spark: SparkSession, path: str, schema: str | T.StructType,
             for f in df.schema.fields
         ]
     )
+
+
+def csv_scan(spark: SparkSession, path: str, schema: str | T.StructType | None = None) -> DataFrame:
+    """Read CSV with a header: with a declared schema, or inferring types in one extra pass."""
+    reader = spark.read.options(**READ_OPTIONS)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
+    df = reader.csv(path)
+    return df.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
+
+
+def csv_dir_scan(spark: SparkSession, directory: str) -> DataFrame:
+    """Every ``*.csv`` file of a folder with headers, all columns as text (no type inference)."""
+    return spark.read.options(**READ_OPTIONS).option("pathGlobFilter", "*.csv").csv(directory)
+
+
+def union_shards(spark: SparkSession, paths: list[str], schema: str | T.StructType) -> DataFrame:
+    """UNION ALL of the ``part-*`` CSV files of several folders, each file with its own header."""
+    frames = [read_csv_folder(spark, p, schema) for p in paths]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
