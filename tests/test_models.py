@@ -81,3 +81,57 @@ def test_invalid_rows_named(spark):
     with pytest.raises(T.InvalidModelInputError):
         T.check_model_input(df, SPEC)
     assert df.select(F.lit(1)).count() == 3
+
+
+def test_forest_laws(spark):
+    df, *_ = data(spark, 500, 4)
+    split = T.with_split(df, SPEC)
+    train, test = split.filter("side = 'train'"), split.filter("side = 'test'")
+    model = T.fit(train, T.forest_estimator(SPEC, trees=20, max_depth=6), SPEC)
+    preds = np.array([r.prediction for r in model.transform(test).orderBy("k").select("prediction").collect()])
+    ys = np.array([r.y for r in train.select("y").collect()])
+    test_y = np.array([r.y for r in test.orderBy("k").select("y").collect()])
+    assert ys.min() <= preds.min() and preds.max() <= ys.max()
+    assert np.sqrt(np.mean((test_y - preds) ** 2)) < np.sqrt(np.mean((test_y - ys.mean()) ** 2))
+    again = T.fit(train, T.forest_estimator(SPEC, trees=20, max_depth=6), SPEC)
+    assert [r.prediction for r in again.transform(test).orderBy("k").select("prediction").collect()] == list(preds)
+
+
+def test_saved_model_scores_the_same(spark, tmp_path):
+    from valuekit.plans.modeling import ModelNotFoundError, load_model
+
+    df, *_ = data(spark, 300, 5)
+    model = T.fit(df, T.linear_estimator(SPEC), SPEC)
+    path = str(tmp_path / "model")
+    model.write().overwrite().save(path)
+    before = [r.prediction for r in model.transform(df).orderBy("k").collect()]
+    after = [r.prediction for r in load_model(path).transform(df).orderBy("k").collect()]
+    assert after == pytest.approx(before, rel=1e-12)
+    with pytest.raises(ModelNotFoundError):
+        load_model(str(tmp_path / "missing"))
+
+
+def test_compare_and_choose(spark):
+    from valuekit.plans.modeling import compare_models_table
+
+    df, *_ = data(spark, 500, 6)
+    table, models = compare_models_table(T.with_split(df, SPEC), SPEC)
+    rows = {r.model: r for r in table.collect()}
+    assert set(rows) == {"LinearRegression", "DecisionTree", "RandomForest"} == set(models)
+    best = min(rows.values(), key=lambda r: (r.rmse, r.model))
+    assert all(best.rmse <= r.rmse for r in rows.values())
+
+
+def test_cross_validation_table(spark):
+    df, *_ = data(spark, 400, 7)
+    cv = T.cross_validate_linear(T.with_split(df, SPEC).filter("side = 'train'"), SPEC)
+    rows = cv.results.collect()
+    assert len(rows) == 9 and all(r.rmse > 0 for r in rows)
+    best = min(rows, key=lambda r: (r.rmse, r.reg_param, r.elastic_net_param))
+    assert (cv.best_reg, cv.best_l1) == (best.reg_param, best.elastic_net_param)
+
+
+def test_random_split_share(spark):
+    df = spark.range(20000).selectExpr("id AS k", "2024 AS yr")
+    n_train = T.random_split(df).filter("side = 'train'").count()
+    assert abs(n_train - 0.8 * 20000) <= 4 * np.sqrt(0.16 * 20000)
