@@ -134,12 +134,10 @@ def kde(
     finite = values.filter(is_finite(v)).select(*group_cols, value_col)
     stats = _kde_stats(finite, group_cols, value_col)
     rows = _attach(finite, stats, group_cols, broadcast_stats)
-    step = (F.col("vmax") - F.col("vmin")) / F.lit(points - 1)
     grid = rows.select(*group_cols, value_col, "h", "vmin", "vmax", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
     x = F.col("vmin") + (F.col("i") * (F.col("vmax") - F.col("vmin"))) / F.lit(points - 1)
     kern = F.exp(-0.5 * F.pow((x - v) / F.col("h"), 2))
     sums = grid.groupBy(*group_cols, "i").agg(F.sum(kern).alias("ksum"))
-    del step
     return _kde_finish(sums, stats, group_cols, points)
 
 

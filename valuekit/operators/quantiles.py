@@ -100,7 +100,7 @@ def order_statistics(
     )
     largest = targets.agg(F.max("n")).first()[0] or 0
     if largest <= final_limit:
-        picks = _select(values, group_cols, value_col, targets)
+        picks = _select_in_small_groups(values, group_cols, value_col, targets)
         # One row per target; callers often read it twice (values and derived bounds), so cache it.
         return targets.join(picks, "tid").select(*group_cols, "prob_index", "which", "k", "n", "value").persist()
 
@@ -155,6 +155,22 @@ def _narrow(
     return targets
 
 
+def _select_in_small_groups(values: DataFrame, group_cols: list[str], value_col: str, targets: DataFrame) -> DataFrame:
+    """Pick every target of groups of at most ``final_limit`` rows from one running count per group.
+
+    Equal values are counted map-side first; the running count sees each group's distinct values
+    once, and each target takes the value whose count range holds its rank.
+    """
+    v = F.col(value_col)
+    counts = values.groupBy(*group_cols, v.alias("key")).agg(F.count(F.lit(1)).alias("cnt"))
+    w = Window.partitionBy(*group_cols).orderBy("key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = counts.withColumn("cum", F.sum("cnt").over(w))
+    matched = null_safe_join(running, targets.select(*group_cols, "tid", "k"), group_cols)
+    return matched.filter((F.col("cum") - F.col("cnt") < F.col("k")) & (F.col("cum") >= F.col("k"))).select(
+        "tid", F.col("key").alias("value")
+    )
+
+
 def _select(values: DataFrame, group_cols: list[str], value_col: str, targets: DataFrame) -> DataFrame:
     """Pick the k-th value of each target from the rows inside its bracket.
 
