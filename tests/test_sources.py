@@ -143,3 +143,15 @@ def test_csv_scans_and_shards(spark, tmp_path):
     assert both.count() == 4
     rng = {r.col_name: (r.lo, r.hi) for r in column_range(both, ["x", "y"]).collect()}
     assert rng == {"x": (1.0, 1.0), "y": (2.0, 5.0)}
+
+
+def test_category_numbering_by_slices_matches_window(spark):
+    import random
+
+    rng = random.Random(12)
+    # Many categories with tied counts, so both orderings are exercised.
+    rows = [(f"c{rng.randint(0, 400)}", f"d{rng.randint(0, 30)}") for _ in range(5000)]
+    df = spark.createDataFrame(rows, "a string, b string")
+    plain = {(r.col_name, r.category): r.category_index for r in index_categories(df, ["a", "b"]).collect()}
+    sliced = {(r.col_name, r.category): r.category_index for r in index_categories(df, ["a", "b"], window_limit=10).collect()}
+    assert sliced == plain
