@@ -16,14 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valuekit.functions.scalar import is_finite
-from valuekit.operators.joins import null_safe_join
+from valuekit.operators.joins import checked_broadcast, null_safe_join
 from valuekit.operators.quantiles import approx_quantiles, exact_quantiles
 
 SQRT_2PI = math.sqrt(2.0 * math.pi)
 
 
 def _attach(rows: DataFrame, stats: DataFrame, group_cols: list[str], broadcast: bool) -> DataFrame:
-    return null_safe_join(rows, F.broadcast(stats) if broadcast else stats, group_cols)
+    """Join per-group statistics to rows: broadcast when the caller knows the bound, else checked."""
+    return null_safe_join(rows, F.broadcast(stats) if broadcast else checked_broadcast(stats), group_cols)
 
 
 def _bin_index(x: Column, lo: Column, hi: Column, bins: Column) -> Column:
@@ -305,7 +306,7 @@ def box_stats(
     fences = wide.select(
         *group_cols, (F.col("q1") - 1.5 * iqr).alias("__flo"), (F.col("q3") + 1.5 * iqr).alias("__fhi")
     )
-    reach = null_safe_join(finite, fences, group_cols).groupBy(*group_cols).agg(
+    reach = null_safe_join(finite, checked_broadcast(fences), group_cols).groupBy(*group_cols).agg(
         F.min(F.when(v >= F.col("__flo"), v)).alias("__wlo"), F.max(F.when(v <= F.col("__fhi"), v)).alias("__whi")
     )
     out = null_safe_join(wide, reach, group_cols)
@@ -324,7 +325,7 @@ def box_outliers(long: DataFrame, stats: DataFrame, group_cols: list[str], value
     """Rows beyond the whiskers of their own group: ``group_cols + keep + [value]``."""
     v = F.col(value_col)
     finite = long.filter(is_finite(v))
-    joined = null_safe_join(finite, stats.select(*group_cols, "whisker_lo", "whisker_hi"), group_cols)
+    joined = null_safe_join(finite, checked_broadcast(stats.select(*group_cols, "whisker_lo", "whisker_hi")), group_cols)
     return joined.filter((v < F.col("whisker_lo")) | (v > F.col("whisker_hi"))).select(
         *group_cols, *keep, v.alias("value")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from valuekit.operators.joins import null_safe_join
+from valuekit.operators.joins import checked_broadcast, null_safe_join
 
 
 def group_mean(
@@ -34,9 +34,9 @@ def with_group_mean(df: DataFrame, keys: list[str], value: str, out: str) -> Dat
 
     A null key is a group of its own. Instead of a window partitioned by the key, which would put a
     hot group's rows in one task, the means are aggregated map-side and joined back null-safely;
-    the per-group table is small and adaptive execution broadcasts it once measured.
+    the per-group table is broadcast after its size is checked, so the rows are not shuffled.
     """
-    means = df.groupBy(*keys).agg(F.avg(value).alias(out))
+    means = checked_broadcast(df.groupBy(*keys).agg(F.avg(value).alias(out)))
     return null_safe_join(df, means, keys, "left").select(*df.columns, out)
 
 

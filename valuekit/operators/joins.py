@@ -1,9 +1,10 @@
 """Attaching small statistics tables to large tables.
 
-Statistics tables have one row per column, group or bin. Joins to them are planned as ordinary
-equi-joins: adaptive execution broadcasts the statistics side once it has measured it, so the large
-side is not shuffled, and otherwise splits skewed join partitions. Callers add an explicit
-broadcast hint only where the row count has a fixed bound, such as one row per profiled column.
+Statistics tables have one row per column, group or bin. Where their row count has a fixed bound
+(one row per profiled column) callers broadcast them directly. Otherwise :func:`checked_broadcast`
+caches the table, counts it, and broadcasts it only under a row bound, so the large side is never
+shuffled for a small table; a table past the bound is joined by shuffle, where adaptive execution
+splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -11,6 +12,17 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+# Largest statistics table broadcast after counting; its rows are narrow (a few numbers each).
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def checked_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``small``, cached, with a broadcast hint when it has at most ``limit`` rows."""
+    cached = small.persist()
+    return F.broadcast(cached) if cached.count() <= limit else cached
 
 
 def null_safe_join(

@@ -20,7 +20,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from valuekit.operators.joins import null_safe_join
+from valuekit.operators.joins import checked_broadcast, null_safe_join
 from valuekit.workspace import shared_root
 
 # Sketch accuracy of the bracketing passes; the sketch's rank error is n / accuracy.
@@ -134,7 +134,9 @@ def _narrow(
     v = F.col(value_col)
     grid = [i / SKETCH_GRID for i in range(SKETCH_GRID + 1)]
     for _ in range(MAX_ROUNDS):
-        joined = null_safe_join(values.select(*group_cols, value_col), targets.select(*group_cols, "tid", "lo", "hi"), group_cols)
+        joined = null_safe_join(
+            values.select(*group_cols, value_col), checked_broadcast(targets.select(*group_cols, "tid", "lo", "hi")), group_cols
+        )
         sizes = joined.filter(v <= F.col("hi")).groupBy("tid").agg(
             F.sum(F.when(v < F.col("lo"), 1).otherwise(0)).alias("below"),
             F.sum(F.when(v >= F.col("lo"), 1).otherwise(0)).alias("inside"),
@@ -165,7 +167,7 @@ def _select_in_small_groups(values: DataFrame, group_cols: list[str], value_col:
     counts = values.groupBy(*group_cols, v.alias("key")).agg(F.count(F.lit(1)).alias("cnt"))
     w = Window.partitionBy(*group_cols).orderBy("key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = counts.withColumn("cum", F.sum("cnt").over(w))
-    matched = null_safe_join(running, targets.select(*group_cols, "tid", "k"), group_cols)
+    matched = null_safe_join(running, checked_broadcast(targets.select(*group_cols, "tid", "k")), group_cols)
     return matched.filter((F.col("cum") - F.col("cnt") < F.col("k")) & (F.col("cum") >= F.col("k"))).select(
         "tid", F.col("key").alias("value")
     )
@@ -174,10 +176,9 @@ def _select_in_small_groups(values: DataFrame, group_cols: list[str], value_col:
 def _select(values: DataFrame, group_cols: list[str], value_col: str, targets: DataFrame) -> DataFrame:
     """Pick the k-th value of each target from the rows inside its bracket.
 
-    The targets table has one row per group and rank; adaptive execution broadcasts it once its
-    measured size is under the broadcast threshold, otherwise the join shuffles and splits skew.
+    The targets table has one row per group and rank and is broadcast after its size is checked.
     """
-    small = targets.select(*group_cols, "tid", "lo", "hi")
+    small = checked_broadcast(targets.select(*group_cols, "tid", "lo", "hi"))
     v = F.col(value_col)
     joined = null_safe_join(values.select(*group_cols, value_col), small, group_cols)
     counted = (
