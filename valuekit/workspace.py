@@ -20,19 +20,17 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared folder, setting a temporary one for local sessions that lack it."""
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    """The session's shared folder; a local session without one gets a fresh temporary folder."""
     sc = spark.sparkContext
-    if not root:
-        root = sc.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_KEY} is not set; jobs on a cluster need a shared folder for their output"
             )
         root = tempfile.mkdtemp(prefix="valuekit-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    elif not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
