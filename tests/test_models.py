@@ -78,8 +78,10 @@ def test_invalid_rows_named(spark):
                                "k bigint, yr int, x1 double, x2 double, y double")
     got = {r.k: r.reason for r in T.invalid_rows(df, SPEC).collect()}
     assert got == {1: "x2", 2: "x1,y"}
-    with pytest.raises(T.InvalidModelInputError):
+    with pytest.raises(T.InvalidModelInputError, match="2 rows"):
         T.check_model_input(df, SPEC)
+    with pytest.raises(T.InvalidModelInputError):
+        T.fit(df, T.linear_estimator(SPEC), SPEC)
     assert df.select(F.lit(1)).count() == 3
 
 

@@ -112,9 +112,13 @@ def forest_estimator(
 
 
 def fit(train: DataFrame, estimator, spec: AssessmentSpec = DEFAULT_SPEC) -> PipelineModel:
-    """Fit assembler and estimator as one pipeline on cached, deterministically laid out rows."""
+    """Fit assembler and estimator as one pipeline on cached, deterministically laid out rows.
+
+    Rows with a missing or non-finite feature or label stop the fit with their count.
+    """
     rows = training_layout(train).persist()
     try:
+        check_model_input(rows, spec)
         return Pipeline(stages=[assembler(spec), estimator]).fit(rows)
     finally:
         rows.unpersist()
@@ -160,6 +164,7 @@ def cross_validate_linear(
     grid = ParamGridBuilder().addGrid(lr.regParam, list(REG_PARAMS)).addGrid(lr.elasticNetParam, list(ELASTIC_NET_PARAMS)).build()
     rows = training_layout(train).persist()
     try:
+        check_model_input(rows, spec)
         counts = {r["fold"]: r["count"] for r in rows.groupBy("fold").count().collect()}
         empty = [f for f in range(spec.folds) if not counts.get(f)]
         if empty:
