@@ -79,9 +79,13 @@ def features_array(df: DataFrame, spec: AssessmentSpec = DEFAULT_SPEC) -> DataFr
     return df.select(spec.key_col, spec.roll_year_col, arr.alias("features"), spec.label)
 
 
-def training_layout(df: DataFrame) -> DataFrame:
-    """A layout that reruns reproduce: rows sorted within their partitions by every column."""
-    return df.sortWithinPartitions(*df.columns)
+def training_layout(df: DataFrame, spec: AssessmentSpec = DEFAULT_SPEC) -> DataFrame:
+    """A layout that reruns reproduce: rows sorted within their partitions by features and label.
+
+    Rows that tie on those columns are the same training example, so their order cannot change a
+    fit; sorting by the few numeric columns is much cheaper than by whole rows.
+    """
+    return df.sortWithinPartitions(*spec.features, spec.label)
 
 
 def linear_estimator(spec: AssessmentSpec = DEFAULT_SPEC, reg: float | None = None, l1: float | None = None) -> LinearRegression:
@@ -116,7 +120,7 @@ def fit(train: DataFrame, estimator, spec: AssessmentSpec = DEFAULT_SPEC) -> Pip
 
     Rows with a missing or non-finite feature or label stop the fit with their count.
     """
-    rows = training_layout(train).persist()
+    rows = training_layout(train, spec).persist()
     try:
         check_model_input(rows, spec)
         return Pipeline(stages=[assembler(spec), estimator]).fit(rows)
@@ -162,7 +166,7 @@ def cross_validate_linear(
     """
     lr = linear_estimator(spec)
     grid = ParamGridBuilder().addGrid(lr.regParam, list(REG_PARAMS)).addGrid(lr.elasticNetParam, list(ELASTIC_NET_PARAMS)).build()
-    rows = training_layout(train).persist()
+    rows = training_layout(train, spec).persist()
     try:
         check_model_input(rows, spec)
         counts = {r["fold"]: r["count"] for r in rows.groupBy("fold").count().collect()}
