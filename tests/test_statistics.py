@@ -120,3 +120,15 @@ def test_box_stats_whiskers(spark):
     assert b.whisker_lo == 1.0 and b.whisker_hi == 4.0 and b.n == 5
     out = D.box_outliers(df, D.box_stats(df, ["col_name", "category"], "v"), ["col_name", "category"], "v", [])
     assert [r.value for r in out.collect()] == [100.0]
+
+
+def test_kde_binned_heavy_tail_and_gaps(spark):
+    rng = random.Random(21)
+    # Made-up values: a dense bulk, a far outlier cluster and a wide empty gap between them.
+    vals = [rng.gauss(100, 5) for _ in range(4000)] + [rng.gauss(5000, 1) for _ in range(30)] + [40000.0]
+    df = spark.createDataFrame([("g", v) for v in vals], "g string, value double")
+    exact = {r.i: r.density for r in D.kde(df, ["g"], "value", 200).collect()}
+    binned = {r.i: r.density for r in D.kde_binned(df, ["g"], "value", 200).collect()}
+    peak = max(exact.values())
+    assert set(exact) == set(binned) == set(range(200))
+    assert max(abs(binned[i] - exact[i]) for i in exact) <= 1e-3 * peak
