@@ -20,8 +20,9 @@ from valuekit.operators.rows import (
     select_by_type,
     select_required,
 )
-from valuekit.plans.cleaning import assessments, cleaned_assessments, prepare_for_fences
+from valuekit.plans.cleaning import assessments, clean_table, prepare_for_fences
 from valuekit.spec import DEFAULT_SPEC
+from valuekit.workspace import Workspace
 
 SPEC = DEFAULT_SPEC
 
@@ -105,9 +106,14 @@ def top_communities(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
     return top_groups(community_mean(spark, data_dir), SPEC.group_col, "mean_assessed_value", k, extra=["n"])
 
 
+def _cleaned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rows for jobs that only aggregate them (the staged input is still written once)."""
+    return clean_table(assessments(spark, data_dir), workspace=Workspace(spark))
+
+
 def top_communities_after_cleaning(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The communities with the highest mean assessed value after cleaning."""
-    means = group_mean(cleaned_assessments(spark, data_dir), [SPEC.group_col], SPEC.value_col, "mean_assessed_value", "n")
+    means = group_mean(_cleaned_rows(spark, data_dir), [SPEC.group_col], SPEC.value_col, "mean_assessed_value", "n")
     return top_groups(means, SPEC.group_col, "mean_assessed_value", k, extra=["n"])
 
 
@@ -123,7 +129,7 @@ def numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Property types and communities of the cleaned table, numbered by falling frequency."""
-    return index_categories(cleaned_assessments(spark, data_dir), ["property_type", "comm_name"])
+    return index_categories(_cleaned_rows(spark, data_dir), ["property_type", "comm_name"])
 
 
 def category_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
