@@ -126,18 +126,23 @@ def kde(
 ) -> DataFrame:
     """Exact Gaussian kernel density per group on an even grid: ``group_cols + [i, x, density]``.
 
-    Scott's bandwidth ``h = s·n^(-1/5)`` with the sample standard deviation. Each row meets every
-    grid point inside the task (the grid is a fixed ``points`` long), and the kernel sums aggregate
-    map-side, so only ``points`` partial sums per group and partition are shuffled. Groups with
-    fewer than two values or no spread have no curve.
+    Scott's bandwidth ``h = s·n^(-1/5)`` with the sample standard deviation. Equal values are
+    counted first, so each distinct value meets every grid point once (the grid is a fixed
+    ``points`` long), weighted by its count; the kernel sums aggregate map-side, so only ``points``
+    partial sums per group and partition are shuffled. Groups with fewer than two values or no
+    spread have no curve.
     """
     v = F.col(value_col)
     finite = values.filter(is_finite(v)).select(*group_cols, value_col)
     stats = _kde_stats(finite, group_cols, value_col)
-    rows = _attach(finite, stats, group_cols, broadcast_stats)
-    grid = rows.select(*group_cols, value_col, "h", "vmin", "vmax", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
+    # Equal values share their kernel: count them first (map-side), then weight each kernel.
+    weighted = finite.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("__w"))
+    rows = _attach(weighted, stats, group_cols, broadcast_stats)
+    grid = rows.select(
+        *group_cols, value_col, "__w", "h", "vmin", "vmax", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i")
+    )
     x = F.col("vmin") + (F.col("i") * (F.col("vmax") - F.col("vmin"))) / F.lit(points - 1)
-    kern = F.exp(-0.5 * F.pow((x - v) / F.col("h"), 2))
+    kern = F.col("__w") * F.exp(-0.5 * F.pow((x - v) / F.col("h"), 2))
     sums = grid.groupBy(*group_cols, "i").agg(F.sum(kern).alias("ksum"))
     return _kde_finish(sums, stats, group_cols, points)
 
