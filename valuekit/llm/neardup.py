@@ -142,27 +142,45 @@ def near_copies(
 
     def list_shared(group: pa.Table) -> pa.Table:
         owners, tokens, held = _shared(group)
-        ids, starts = np.unique(owners, return_index=True)
-        ptr = pa.array([*starts.tolist(), len(owners)], pa.int32())
-        lists = [pa.ListArray.from_arrays(ptr, pa.array(x.astype(np.int64))) for x in (held, tokens.view(np.int64))]
-        return pa.table({"set_id": ids, "held": lists[0], "tokens": lists[1]})
+        home = owners % buckets
+        order = np.argsort(home, kind="stable")
+        found, starts = np.unique(home[order], return_index=True)
+        ends = [*starts[1:].tolist(), len(order)]
+        cut = lambda x: [x[order][i:j].tobytes() for i, j in zip(starts.tolist(), ends, strict=True)]
+        columns = [found, *(pa.array(cut(x), pa.binary()) for x in (owners, tokens, held))]
+        return pa.table(columns, names=["home", "owners", "tokens", "held"])
+
+    def rank(shared_tokens: pa.Table, sets: pa.Table) -> pa.Table:
+        """First tokens of each set under every order: those of the set alone, which come first, are left out."""
+        kinds = {"owners": np.int64, "tokens": np.uint64, "held": np.int64}
+        owners, tokens, held = (np.frombuffer(b"".join(shared_tokens.column(c).to_pylist()), dtype=t) for c, t in kinds.items())
+        order = np.argsort(owners, kind="stable")
+        owners, tokens, held = owners[order], tokens[order], held[order]
+        ids, sizes = sets.column("set_id").to_numpy(), sets.column("n").to_numpy()
+        starts, ends = np.searchsorted(owners, ids), np.searchsorted(owners, ids, side="right")
+        rows, kept = [], []
+        for i, (size, start, end) in enumerate(zip(sizes.tolist(), starts.tolist(), ends.tolist(), strict=True)):
+            look = size - (size * percent + 99) // 100 + 1 - (size - (end - start))
+            if look > 0 and end > start:
+                own = tokens[start:end]
+                orders = [np.lexsort((own, held[start:end])), *(np.argsort(mix(own + np.uint64(k))) for k in MORE_ORDERS)]
+                rows.append([end - start, *(own[o[:look]].view(np.int64) for o in orders)])
+                kept.append(i)
+        lists = list(zip(*rows, strict=True)) or [[]] * (len(MORE_ORDERS) + 2)
+        columns = [pa.array(lists[0], pa.int64()), *(pa.array(x, pa.list_(pa.int64())) for x in lists[1:])]
+        out = sets.take(pa.array(kept, pa.int64())).select(["set_id", "n", "shingles"])
+        for name, column in zip(["common_n", *(f"order_{k}" for k in (0, *MORE_ORDERS))], columns, strict=True):
+            out = out.append_column(name, column)
+        return out
 
     parts = listed.mapInArrow(spread_all, blobs).groupBy("bucket").applyInArrow(
-        list_shared, "set_id long, held array<long>, tokens array<long>"
+        list_shared, "home long, owners binary, tokens binary, held binary"
     )
-    ranked = parts.groupBy("set_id").agg(F.flatten(F.collect_list(F.arrays_zip("held", "tokens"))).alias("common"))
-    common = F.size("common").cast("long")
-    ranked = ranked.join(listed.select("set_id", "shingles", F.size("shingles").cast("long").alias("n")), "set_id")
-    ranked = ranked.withColumn("common_n", common).withColumn("look", (_lookups(F.col("n"), percent) - F.col("n") + common).cast("int"))
-
-    def order(k: int) -> Column:
-        keyed = F.transform("common", lambda x: F.struct(F.xxhash64(x["tokens"], F.lit(k)).alias("key"), x["tokens"].alias("tokens")))
-        return F.slice(F.array_sort(keyed), F.lit(1), F.col("look"))["tokens"].alias(f"order_{k}")
-
+    sets = listed.select("set_id", F.size("shingles").cast("long").alias("n"), "shingles", F.pmod("set_id", F.lit(buckets)).alias("home"))
+    orders = ", ".join(f"order_{k} array<long>" for k in (0, *MORE_ORDERS))
     ranked = work.write_parquet(
-        ranked.where("look > 0").select(
-            "set_id", "n", "common_n", "shingles",
-            F.slice(F.array_sort("common"), F.lit(1), F.col("look"))["tokens"].alias("order_0"), *map(order, MORE_ORDERS),
+        parts.groupBy("home").cogroup(sets.groupBy("home")).applyInArrow(
+            rank, f"set_id long, n long, shingles array<long>, common_n long, {orders}"
         ),
         "ranked",
     )
@@ -176,15 +194,18 @@ def near_copies(
         same = F.size(F.array_intersect("a_shingles", "b_shingles"))
         return both.where(100 * same >= percent * (F.col("a_n") + F.col("b_n") - same)).select("a", "b")
 
-    def possible(a: str, b: str) -> Column:
-        """Whether two sets could be alike enough by their sizes and by how much of each others hold too."""
-        most = F.least(f"{a}.common_n", f"{b}.common_n")
-        return most * (100 + percent) >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+    def possible(a: str, b: str, common: str) -> Column:
+        """Whether two sets could be alike enough by their sizes and by how many tokens they can have in common."""
+        return F.least(f"{a}.{common}", f"{b}.{common}") * (100 + percent) >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
 
-    lists = work.write_parquet(ranked.select(F.explode("order_0").alias("token"), "set_id", "n", "common_n"), "lists")
+    # "rest" counts the shared tokens from this one on: enough of them, if it is the first that a pair has in common.
+    lists = work.write_parquet(
+        ranked.select(F.posexplode("order_0").alias("at", "token"), "set_id", "n", "common_n").withColumn("rest", F.col("common_n") - F.col("at")),
+        "lists",
+    )
     best = F.max(F.struct((F.col("common_n") / F.col("n")).alias("part"), "set_id", "n", "common_n")).alias("best")
     pivots = lists.groupBy("token").agg(best, F.count(F.lit(1)).alias("size")).where("size > 1").select("token", "best.*")
-    starred = lists.alias("x").join(pivots.alias("y"), "token").where("x.set_id <> y.set_id").where(possible("x", "y"))
+    starred = lists.alias("x").join(pivots.alias("y"), "token").where("x.set_id <> y.set_id").where(possible("x", "y", "common_n"))
     near = work.write_parquet(links(starred.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()), "near")
     joined = connected_components(near, work, "near")
 
@@ -194,8 +215,8 @@ def near_copies(
     split = roots.groupBy("token").agg(
         F.max(F.struct("size", "root"))["root"].alias("main"), F.min("n").alias("least"), F.count(F.lit(1)).alias("parts")
     ).where("parts > 1")
-    apart = placed.join(split, "token").where(F.col("common_n") * (100 + percent) >= percent * (F.col("n") + F.col("least")))
-    rest = apart.where("root <> main").alias("x").join(apart.alias("y"), "token").where("x.root <> y.root").where(possible("x", "y"))
+    apart = placed.join(split, "token").where(F.col("rest") * (100 + percent) >= percent * (F.col("n") + F.col("least")))
+    rest = apart.where("root <> main").alias("x").join(apart.alias("y"), "token").where("x.root <> y.root").where(possible("x", "y", "rest"))
     pairs = rest.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
     more = work.write_parquet(links(pairs), "more")
     joined = connected_components(near.union(more), work, "all")
