@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 4 << 20
+SLICE_ROWS = 60_000
 #: The bytes that separate words: space, and tab to carriage return.
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[32, *range(9, 14)]] = True
@@ -45,7 +46,7 @@ def powers(base: int, n: int) -> np.ndarray:
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Cut batches into slices of about SLICE_BYTES of text: the slice, its bytes, and n + 1 text bounds. Null is empty."""
+    """Cut batches into slices of about SLICE_BYTES of text and at most SLICE_ROWS rows: the slice, its bytes, and n + 1 text bounds. Null is empty."""
     for batch in batches:
         texts = batch.column(column).cast(pa.large_string()).fill_null("")
         if not len(texts):
@@ -56,6 +57,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[pa.
         start = 0
         while start < len(texts):
             stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + SLICE_BYTES, side="right")) - 1)
+            stop = min(stop, start + SLICE_ROWS)
             yield batch.slice(start, stop - start), raw[bounds[start] : bounds[stop]], bounds[start : stop + 1] - bounds[start]
             start = stop
 
