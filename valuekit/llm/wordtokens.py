@@ -28,6 +28,10 @@ class WordTokens:
         self.tokenizer.encode_special_tokens = True
         self.separator = self._ids(_SEPARATOR)
         self.ends = {c: self._ids(c).tobytes() for c in ".,;:!?"}
+        #: Whether an id ends a run of letters: then such words need no character between them to be told apart.
+        tokens = sorted(self.tokenizer.get_vocab().items(), key=lambda x: x[1])
+        self.closes = np.zeros(tokens[-1][1] + 1, dtype=bool)
+        self.closes[[i for t, i in tokens if t.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {"": b""}
 
     def _ids(self, text: str) -> np.ndarray:
@@ -35,11 +39,20 @@ class WordTokens:
 
     def _learn(self, words: list[str]) -> None:
         """Encode many words in one call, told apart by a character that none of them holds."""
+        letters = [w for w in words if w.isalpha()] if self.closes.any() else []
+        for i in range(0, len(letters), 2000):
+            part = letters[i : i + 2000]
+            ids = self._ids(" ".join(part))
+            ends = np.flatnonzero(self.closes[ids]) + 1
+            if len(ends) == len(part):  # else a letter changes into several characters in lower case
+                for word, a, b in zip(part, [0, *ends[:-1].tolist()], ends.tolist(), strict=True):
+                    self.known[word] = ids[a:b].tobytes()
+        words = [w for w in words if w not in self.known]
         for i in range(0, len(words), 2000):
             part = [w for w in words[i : i + 2000] if _SEPARATOR not in w]
             ids = self._ids(f" {_SEPARATOR} ".join(part))
             cuts = np.flatnonzero(ids == self.separator[0])
-            if len(cuts) != len(part) - 1:
+            if part and len(cuts) != len(part) - 1:
                 raise ValueError("the tokenizer does not keep words apart")
             for word, a, b in zip(part, [0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)], strict=True):
                 self.known[word] = ids[a:b].tobytes()
