@@ -20,7 +20,7 @@ from valuekit.llm.textscan import _LOWER
 from valuekit.tables import read_table
 
 #: Documents of each language that the models are fitted on, at most (about).
-FIT_DOCUMENTS = 3_000
+FIT_DOCUMENTS = 600
 PAIRS, TRIPLES = 1 << 16, 1 << 16
 UNDETERMINED = "und"
 

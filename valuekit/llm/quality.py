@@ -22,7 +22,7 @@ from valuekit.llm.textscan import mix, ngram_hashes, span_hashes, word_spans
 from valuekit.tables import read_table
 
 #: Labelled documents that the model is fitted on, at most (about).
-FIT_DOCUMENTS = 12_000
+FIT_DOCUMENTS = 5_000
 BITS = 20
 THRESHOLD = 0.3
 

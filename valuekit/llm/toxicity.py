@@ -19,7 +19,7 @@ from valuekit.llm.textscan import NOT_LETTER, mix, span_hashes, word_spans
 from valuekit.tables import read_table
 
 #: Labelled documents that the chain is fitted on, at most (about).
-FIT_DOCUMENTS = 8_000
+FIT_DOCUMENTS = 5_000
 BITS = 20
 BEGINNINGS = (4, 5, 6)
 THRESHOLD = 0.5
