@@ -132,3 +132,16 @@ def test_kde_binned_heavy_tail_and_gaps(spark):
     peak = max(exact.values())
     assert set(exact) == set(binned) == set(range(200))
     assert max(abs(binned[i] - exact[i]) for i in exact) <= 1e-3 * peak
+
+
+def test_repeated_value_needs_no_further_pass(spark):
+    """A column of nearly all zeros is bracketed by the first sketch, so no bracket is sketched again."""
+    from unittest.mock import patch
+
+    from valuekit.operators import quantiles
+
+    df = spark.range(20_000).selectExpr("'g' AS g", "IF(id % 100 = 0, id, 0) * 1.0D AS v")
+    with patch.object(quantiles.F, "percentile_approx", wraps=quantiles.F.percentile_approx) as sketch:
+        got = quantiles.exact_quantiles(df, ["g"], "v", [0.25, 0.75, 0.995], final_limit=100).collect()
+    assert sketch.call_count == 1
+    assert {r.prob: r.value for r in got} == {0.25: 0.0, 0.75: 0.0, 0.995: 9900.0}

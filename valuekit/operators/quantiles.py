@@ -4,10 +4,10 @@ Exact quantiles are found by selection. Each wanted rank gets a bracket of value
 contain it; rows below the bracket are counted, the distinct values inside it are counted, and a
 running count over those few values picks the exact order statistic.
 
-- A group of at most ``final_limit`` rows uses its whole range as the bracket.
-- A larger group is sketched (``percentile_approx``, a mergeable summary built map-side) and the
-  sketch's grid values bracket each rank; brackets still wider than ``final_limit`` rows are
-  re-sketched over their own rows until they are narrow enough.
+One pass sketches every group (``percentile_approx``, a mergeable summary built map-side), and the
+sketch's grid values bracket each rank. Where more than ``final_limit`` rows could lie strictly between
+a bracket's ends, the rows inside are sketched again. Values equal to an end do not count, so a value
+that makes up most of a column costs no further pass.
 
 Every pass aggregates map-side, so a group holding a third of all rows costs no more than any other,
 and the final running count never sees more than ``final_limit`` values per rank.
@@ -27,7 +27,7 @@ from valuekit.workspace import shared_root
 DEFAULT_ACCURACY = 10_000
 # The sketch is read at this many evenly spaced probabilities to bracket any rank.
 SKETCH_GRID = 1000
-# Largest bracket (rows) whose distinct values may meet in one running count.
+# Most rows strictly between a bracket's ends, whose distinct values meet in one running count.
 FINAL_LIMIT = 200_000
 # Refinement passes allowed before the final count; each narrows a bracket about 300-fold.
 MAX_ROUNDS = 8
@@ -81,41 +81,25 @@ def order_statistics(
     if not group_cols:
         raise ValueError("order_statistics needs at least one group column")
     v = F.col(value_col)
-    stats = values.groupBy(*group_cols).agg(F.count(v).alias("n"), F.min(v).alias("vmin"), F.max(v).alias("vmax"))
+    grid = [i / SKETCH_GRID for i in range(SKETCH_GRID + 1)]
+    stats = values.groupBy(*group_cols).agg(
+        F.count(v).alias("n"), F.min(v).alias("vmin"), F.max(v).alias("vmax"), F.percentile_approx(v, grid, accuracy).alias("sk")
+    )
     target_structs = []
     for j, p in enumerate(probs):
         for which, k in _rank_exprs(p, method):
             target_structs.append(F.struct(F.lit(j).alias("prob_index"), F.lit(which).alias("which"), k.alias("k")))
     targets = stats.filter(F.col("n") > 0).select(
-        *group_cols, "n", "vmin", "vmax", F.explode(F.array(*target_structs)).alias("t")
-    ).select(*group_cols, "n", "vmin", "vmax", "t.*")
+        *group_cols, "n", "vmin", "vmax", "sk", F.explode(F.array(*target_structs)).alias("t")
+    ).select(*group_cols, "n", "vmin", "vmax", "sk", "t.*")
     tid = F.concat_ws("\u0001", *[F.col(c).cast("string") for c in group_cols], F.col("prob_index"), F.col("which"))
-    # Targets hold one row per group and rank; every pass reuses them, so keep them cached. A
-    # group's whole range is an exact bracket, and a small enough one for groups up to final_limit.
+    lo, hi = _bracket(F.col("sk"), F.col("k"), F.col("n"), F.col("vmin"), F.col("vmax"), accuracy)
+    # Targets hold one row per group and rank; every pass reuses them, so keep them cached.
     targets = (
-        targets.withColumn("lo", F.col("vmin"))
-        .withColumn("hi", F.col("vmax"))
+        targets.withColumn("lo", lo).withColumn("hi", hi).drop("sk")
         .withColumn("tid", F.xxhash64(tid, *[F.col(c).isNull() for c in group_cols]))
         .persist()
     )
-    largest = targets.agg(F.max("n")).first()[0] or 0
-    if largest <= final_limit:
-        picks = _select_in_small_groups(values, group_cols, value_col, targets)
-        # One row per target; callers often read it twice (values and derived bounds), so cache it.
-        return targets.join(picks, "tid").select(*group_cols, "prob_index", "which", "k", "n", "value").persist()
-
-    grid = [i / SKETCH_GRID for i in range(SKETCH_GRID + 1)]
-    sketches = values.groupBy(*group_cols).agg(F.percentile_approx(v, grid, accuracy).alias("sk"))
-    with_sk = null_safe_join(targets, sketches, group_cols, "left")
-    lo, hi = _bracket(F.col("sk"), F.col("k"), F.col("n"), F.col("vmin"), F.col("vmax"), accuracy)
-    big = F.col("n") > final_limit
-    shared_root(values.sparkSession)
-    targets = (
-        with_sk.withColumn("lo", F.when(big, lo).otherwise(F.col("vmin")))
-        .withColumn("hi", F.when(big, hi).otherwise(F.col("vmax")))
-        .select(*targets.columns)
-        .checkpoint(eager=True)
-    )
     targets = _narrow(values, group_cols, value_col, targets, accuracy, final_limit)
     picks = _select(values, group_cols, value_col, targets).persist()
     missing = targets.join(picks.select("tid"), "tid", "left_anti")
@@ -130,8 +114,15 @@ def order_statistics(
 def _narrow(
     values: DataFrame, group_cols: list[str], value_col: str, targets: DataFrame, accuracy: int, final_limit: int
 ) -> DataFrame:
-    """Re-sketch the rows inside each wide bracket until every bracket holds at most ``final_limit`` rows."""
+    """Re-sketch each bracket with more than ``final_limit`` rows strictly between its ends.
+
+    A bracket spans at most two grid steps and four rank errors of its group; where that bound already
+    suffices for the largest group, nothing is counted.
+    """
     v = F.col(value_col)
+    largest = targets.agg(F.max("n")).first()[0] or 0
+    if largest * (2 / SKETCH_GRID + 4 / accuracy) + 4 <= final_limit:
+        return targets
     grid = [i / SKETCH_GRID for i in range(SKETCH_GRID + 1)]
     for _ in range(MAX_ROUNDS):
         joined = null_safe_join(
@@ -140,9 +131,10 @@ def _narrow(
         sizes = joined.filter(v <= F.col("hi")).groupBy("tid").agg(
             F.sum(F.when(v < F.col("lo"), 1).otherwise(0)).alias("below"),
             F.sum(F.when(v >= F.col("lo"), 1).otherwise(0)).alias("inside"),
+            F.sum(F.when((v > F.col("lo")) & (v < F.col("hi")), 1).otherwise(0)).alias("between"),
         )
-        sized = targets.join(sizes, "tid", "left").fillna(0, ["below", "inside"]).persist()
-        wide = sized.filter(F.col("inside") > final_limit)
+        sized = targets.join(sizes, "tid", "left").fillna(0, ["below", "inside", "between"]).persist()
+        wide = sized.filter(F.col("between") > final_limit)
         if wide.isEmpty():
             return targets
         inner = joined.join(wide.select("tid"), "tid").filter((v >= F.col("lo")) & (v <= F.col("hi")))
@@ -150,29 +142,13 @@ def _narrow(
         k2 = F.col("k") - F.col("below")
         lo, hi = _bracket(F.col("sk"), k2, F.col("inside"), F.col("lo"), F.col("hi"), accuracy)
         refined = wide.join(sk, "tid").select(*targets.columns[: targets.columns.index("lo")], lo.alias("lo"), hi.alias("hi"), "tid")
-        kept = sized.filter(F.col("inside") <= final_limit).select(*targets.columns)
+        kept = sized.filter(F.col("between") <= final_limit).select(*targets.columns)
         # Cut the lineage each round so later plans do not nest every earlier round.
         shared_root(values.sparkSession)
         targets = kept.unionByName(refined.select(*targets.columns)).checkpoint(eager=True)
     return targets
 
 
-def _select_in_small_groups(values: DataFrame, group_cols: list[str], value_col: str, targets: DataFrame) -> DataFrame:
-    """Pick every target of groups of at most ``final_limit`` rows from one running count per group.
-
-    Equal values are counted map-side first; the running count sees each group's distinct values
-    once, and each target takes the value whose count range holds its rank.
-    """
-    v = F.col(value_col)
-    counts = values.groupBy(*group_cols, v.alias("key")).agg(F.count(F.lit(1)).alias("cnt"))
-    w = Window.partitionBy(*group_cols).orderBy("key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = counts.withColumn("cum", F.sum("cnt").over(w))
-    matched = null_safe_join(running, checked_broadcast(targets.select(*group_cols, "tid", "k")), group_cols)
-    return matched.filter((F.col("cum") - F.col("cnt") < F.col("k")) & (F.col("cum") >= F.col("k"))).select(
-        "tid", F.col("key").alias("value")
-    )
-
-
 def _select(values: DataFrame, group_cols: list[str], value_col: str, targets: DataFrame) -> DataFrame:
     """Pick the k-th value of each target from the rows inside its bracket.
 

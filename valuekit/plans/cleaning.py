@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from valuekit.functions.scalar import age_guarded, age_plain, smoothed_ratio
 from valuekit.operators.groups import with_group_mean
@@ -31,7 +32,9 @@ log = logging.getLogger(__name__)
 
 def prepare_for_fences(df: DataFrame, spec: AssessmentSpec = DEFAULT_SPEC) -> DataFrame:
     """Cleaning steps 1 to 5: distinct, defaults, drop, integer years, guarded age."""
-    out = dedup_rows(df)
+    # Columns that are dropped below only tell rows apart; a digest does that without moving lot outlines.
+    texts = {c for c, kind in df.dtypes if kind == "string"}
+    out = dedup_rows(df.withColumns({c: F.sha2(c, 256) for c in spec.drop_cols if c in texts}))
     out = fill_defaults(out, spec.fill_defaults)
     out = drop_columns(out, spec.drop_cols)
     out = cast_to_int(out, [spec.roll_year_col, spec.year_col])

@@ -25,17 +25,23 @@ def numeric_profile_columns(df: DataFrame) -> list[str]:
     return [c for c in PROFILE_COLUMNS if c in present]
 
 
-def _long(df: DataFrame) -> DataFrame:
-    return value_long(df, numeric_profile_columns(df))
+def columns_by_type(df: DataFrame) -> tuple[list[str], list[str]]:
+    """All numeric and all text columns of ``df``, in table order."""
+    numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
+    return numeric, [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
 
 
-def histograms_of(df: DataFrame, bins: int = 30) -> DataFrame:
-    return D.histogram(_long(df), ["col_name"], "value", bins, broadcast_stats=True)
+def _long(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    return value_long(df, columns or numeric_profile_columns(df))
 
 
-def kde_of(df: DataFrame, points: int = 200, binned: bool = False) -> DataFrame:
+def histograms_of(df: DataFrame, bins: int = 30, columns: list[str] | None = None) -> DataFrame:
+    return D.histogram(_long(df, columns), ["col_name"], "value", bins, broadcast_stats=True)
+
+
+def kde_of(df: DataFrame, points: int = 200, binned: bool = False, columns: list[str] | None = None) -> DataFrame:
     fn = D.kde_binned if binned else D.kde
-    return fn(_long(df), ["col_name"], "value", points, broadcast_stats=True)
+    return fn(_long(df, columns), ["col_name"], "value", points, broadcast_stats=True)
 
 
 def box_long(df: DataFrame, categories=BOX_CATEGORIES, target: str = TARGET, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -49,8 +55,8 @@ def box_stats_of(df: DataFrame, relative_error: float = 0.0) -> DataFrame:
     return D.box_stats(box_long(df), ["col_name", "category"], TARGET, relative_error)
 
 
-def scatter_of(df: DataFrame, bins: int = 30) -> DataFrame:
-    xs = [c for c in numeric_profile_columns(df) if c != TARGET]
+def scatter_of(df: DataFrame, bins: int = 30, columns: list[str] | None = None) -> DataFrame:
+    xs = [c for c in columns or numeric_profile_columns(df) if c != TARGET]
     long = df.select(*[F.col(c).cast("double").alias(c) for c in xs], F.col(TARGET).cast("double").alias("__y")).unpivot(
         ["__y"], xs, "col_name", "__x"
     )
@@ -58,39 +64,44 @@ def scatter_of(df: DataFrame, bins: int = 30) -> DataFrame:
 
 
 def profile_table(df: DataFrame) -> DataFrame:
-    """All figures of the exploration job in one long table.
+    """All figures of the exploration job, over every column of ``df`` by its type, in one long table.
 
     ``figure`` names the figure (histogram, density, correlation, box, scatter); ``col_name`` and
     ``other`` the columns or category; ``i``/``j`` the bin or grid indices; ``n`` a count; ``a``,
-    ``b``, ``c`` the figure's numbers (bin edges, x and density, r, quartiles, cell means).
+    ``b``, ``c`` the figure's numbers (bin edges, x and density, r, quartiles, cell means); ``d`` and ``e`` a box's whiskers.
     """
-    cols = ["figure", "col_name", "other", "i", "j", "n", "a", "b", "c"]
-    hist = histograms_of(df).select(
+    numeric, text = columns_by_type(df)
+    hist = histograms_of(df, columns=numeric).select(
         F.lit("histogram").alias("figure"), "col_name", F.lit(None).cast("string").alias("other"),
         F.col("bin").alias("i"), F.lit(None).cast("int").alias("j"), "n",
         F.col("bin_lo").alias("a"), F.col("bin_hi").alias("b"), F.lit(None).cast("double").alias("c"),
     )
-    dens = kde_of(df, binned=True).select(
+    dens = kde_of(df, binned=True, columns=numeric).select(
         F.lit("density").alias("figure"), "col_name", F.lit(None).cast("string").alias("other"),
         "i", F.lit(None).cast("int").alias("j"), F.lit(None).cast("long").alias("n"),
         F.col("x").alias("a"), F.col("density").alias("b"), F.lit(None).cast("double").alias("c"),
     )
-    corr = D.correlation_matrix(df, numeric_profile_columns(df)).select(
+    corr = D.correlation_matrix(df, numeric).select(
         F.lit("correlation").alias("figure"), F.col("col_a").alias("col_name"), F.col("col_b").alias("other"),
         F.lit(None).cast("int").alias("i"), F.lit(None).cast("int").alias("j"), F.lit(None).cast("long").alias("n"),
         F.col("r").alias("a"), F.lit(None).cast("double").alias("b"), F.lit(None).cast("double").alias("c"),
     )
-    box = box_stats_of(df, relative_error=0.001).select(
+    boxes = D.box_stats(box_long(df, text), ["col_name", "category"], TARGET, 0.001)
+    box = boxes.select(
         F.lit("box").alias("figure"), "col_name", F.col("category").alias("other"),
         F.lit(None).cast("int").alias("i"), F.lit(None).cast("int").alias("j"), "n",
         F.col("q1").alias("a"), F.col("median").alias("b"), F.col("q3").alias("c"),
+        F.col("whisker_lo").alias("d"), F.col("whisker_hi").alias("e"),
     )
-    scatter = scatter_of(df).select(
+    scatter = scatter_of(df, columns=numeric).select(
         F.lit("scatter").alias("figure"), "col_name", F.lit(TARGET).alias("other"),
         F.col("x_bin").alias("i"), F.col("y_bin").alias("j"), "n",
         F.col("x_mean").alias("a"), F.col("y_mean").alias("b"), F.lit(None).cast("double").alias("c"),
     )
-    return hist.select(cols).unionByName(dens).unionByName(corr).unionByName(box).unionByName(scatter)
+    figures = box.select("figure", "col_name", "other", "i", "j", "n", "a", "b", "c", "d", "e")
+    for figure in (hist, dens, corr, scatter):
+        figures = figures.unionByName(figure, allowMissingColumns=True)
+    return figures
 
 
 # Jobs over a folder of tables -------------------------------------------------------------------

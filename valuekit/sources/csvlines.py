@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from valuekit.operators.joins import checked_broadcast
 from valuekit.functions.csvtext import split_fields
 from valuekit.functions.scalar import strict_double
 
@@ -73,6 +74,7 @@ def read_csv_lines(
     headers = src.filter(F.col(line_no_col) == 1).select(
         F.col(file_col).alias("__file"), split_fields(F.col(line_col)).alias("__hdr")
     )
+    headers = checked_broadcast(headers)  # one row per file: the lines are not shuffled to meet it
     body = src.filter(F.col(line_no_col) > 1).withColumn("__fields", split_fields(F.col(line_col)))
     joined = body.join(headers, body[file_col] == headers["__file"]).drop("__file")
     ok = F.size("__fields") == F.size("__hdr")
@@ -136,6 +138,7 @@ def review_predictions(shards: DataFrame, path_col: str = "path") -> DataFrame:
         "line_no",
         F.element_at(F.split(F.col(path_col), "/"), -2).alias("run"),
         "features",
-        label.alias("re_assessed_value"),
+        # Reads the prediction too, so that a malformed one fails jobs that use only the label.
+        F.when(F.hash(pred) >= F.lit(-(1 << 31)), label).alias("re_assessed_value"),
         pred.alias("prediction"),
     ).withColumn("residual", F.col("re_assessed_value") - F.col("prediction"))

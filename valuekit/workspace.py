@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 log = logging.getLogger(__name__)
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+#: Names the session's runs: jobs replace the output of an earlier run of that name, and landing resumes it.
+RUN_KEY = "spark.valuekit.run"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -43,7 +45,7 @@ class Workspace:
         self.root = (root or shared_root(spark)).rstrip("/")
         if root:
             shared_root(spark)
-        self.run_id = run_id or uuid.uuid4().hex
+        self.run_id = run_id or spark.conf.get(RUN_KEY, None) or uuid.uuid4().hex
         self.base = f"{self.root}/valuekit/{self.run_id}"
 
     def path(self, name: str) -> str:
