@@ -78,13 +78,19 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest") -> DataFrame:
-    """The rows of ``docs`` that stay, with their columns unchanged."""
-    stay = exact_copies(docs, id_col, text_col, keep).where("kept").select(
-        F.col("doc_id").alias("__id"), F.col("text_sha256").alias("__digest")
-    )
-    marked = docs.withColumn("__own", F.sha2(normalised(F.col(text_col)), 256))
-    kept = marked.join(stay, marked[id_col].eqNullSafe(stay["__id"]) & (marked["__own"] == stay["__digest"]), "left_semi")
-    return kept.dropDuplicates([id_col, "__own"]).drop("__own")
+    """One row of each group of equal texts, with its columns unchanged: the row that :func:`exact_copies` keeps.
+
+    Whole rows go through the sort; copies are first thinned out within slices, before and after they move.
+    """
+    order = F.desc_nulls_last(id_col) if keep == "largest" else F.asc_nulls_last(id_col)
+    rows = docs.withColumns({"__norm": normalised(F.col(text_col)), "__slice": F.pmod(F.hash(id_col), F.lit(SLICES))})
+
+    def best(table: DataFrame, *by: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*by).orderBy(order))
+        return table.withColumn("__place", place).where("__place = 1").drop("__place")
+
+    thinned = best(rows, "__norm", "__slice").drop("__slice")
+    return best(thinned.repartitionByRange("__norm"), "__norm").drop("__norm")
 
 
 def exact_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
