@@ -16,7 +16,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -115,6 +115,12 @@ def forest_estimator(
     )
 
 
+def boosted_estimator(
+    spec: AssessmentSpec = DEFAULT_SPEC, trees: int = 20, max_depth: int = 5, seed: int = 42
+) -> GBTRegressor:
+    return GBTRegressor(featuresCol="features", labelCol=spec.label, maxIter=trees, maxDepth=max_depth, seed=seed)
+
+
 def fit(train: DataFrame, estimator, spec: AssessmentSpec = DEFAULT_SPEC) -> PipelineModel:
     """Fit assembler and estimator as one pipeline on cached, deterministically laid out rows.
 

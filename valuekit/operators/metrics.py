@@ -12,7 +12,8 @@ def regression_metrics(df: DataFrame, label: str, prediction: str, group_cols: l
     """``group_cols + [n, rmse, r2, mae]`` with residual ``e = label - prediction``.
 
     ``rmse = sqrt(mean(e²))``, ``r2 = 1 - Σe² / Σ(y - ȳ)²`` (null when the label is constant, and
-    possibly negative), ``mae = mean(|e|)``. Without groups an empty input gives ``n = 0`` and nulls.
+    possibly negative), ``mae = mean(|e|)``. Rows without a label or prediction count in ``n`` alone. Without
+    groups an empty input gives ``n = 0`` and nulls.
     """
     group_cols = group_cols or []
     y = F.col(label).cast("double")
@@ -21,9 +22,10 @@ def regression_metrics(df: DataFrame, label: str, prediction: str, group_cols: l
         F.count(F.lit(1)).alias("n"),
         F.sum(e * e).alias("__sse"),
         F.sum(F.abs(e)).alias("__sae"),
-        F.var_pop(y).alias("__var"),
+        F.var_pop(F.when(e.isNotNull(), y)).alias("__var"),
+        F.count(e).cast("double").alias("__m"),
     )
-    n = F.col("n").cast("double")
+    n = F.col("__m")
     sst = F.col("__var") * n
     return agg.select(
         *group_cols,

@@ -72,4 +72,4 @@ def iqr_filter(
             continue
         lo, hi = bounds[c]
         preds.append(F.col(c).isNotNull() & (F.col(c) >= F.lit(lo)) & (F.col(c) <= F.lit(hi)))
-    return df.filter(reduce(lambda a, b: a & b, preds))
+    return df.filter(reduce(lambda a, b: a & b, preds, F.lit(True)))

@@ -58,7 +58,8 @@ def clean_table(
         staged = workspace.write_parquet(staged, "staged_for_fences")
     bounds = fence_bounds(iqr_fences(staged, spec.value_cols, spec.fence_k, rel))
     log.info("cleaning fences: %s", bounds)
-    return iqr_filter(staged, spec.value_cols, spec.fence_k, rel, bounds=bounds)
+    flat = {c for c, (lo, hi) in bounds.items() if lo == hi and not spec.fence_flat_columns}
+    return iqr_filter(staged, [c for c in spec.value_cols if c not in flat], spec.fence_k, rel, bounds=bounds)
 
 
 def engineer_features(df: DataFrame, spec: AssessmentSpec = DEFAULT_SPEC) -> DataFrame:
@@ -66,7 +67,8 @@ def engineer_features(df: DataFrame, spec: AssessmentSpec = DEFAULT_SPEC) -> Dat
     out = lowercase_columns(df)
     require_columns(out, spec.feature_inputs, stage="feature engineering")
     out = out.withColumn(spec.ratio_col, smoothed_ratio(spec.value_col, spec.area_col, spec.ratio_offset))
-    out = out.withColumn(spec.age_col, age_plain(spec.year_col, spec.as_of_year))
+    age = age_guarded if spec.guard_feature_age else age_plain
+    out = out.withColumn(spec.age_col, age(spec.year_col, spec.as_of_year))
     return with_group_mean(out, [spec.group_col], spec.value_col, spec.group_mean_col)
 
 
@@ -78,19 +80,25 @@ def assessments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned_assessments(
-    spark: SparkSession, data_dir: str, relative_error: float = 0.0, workspace: Workspace | None = None
+    spark: SparkSession,
+    data_dir: str,
+    relative_error: float = 0.0,
+    workspace: Workspace | None = None,
+    spec: AssessmentSpec = DEFAULT_SPEC,
 ) -> DataFrame:
     """Clean the assessments table and write the result as this run's cleaned table."""
     ws = workspace or Workspace(spark)
-    cleaned = clean_table(assessments(spark, data_dir), relative_error=relative_error, workspace=ws)
+    cleaned = clean_table(assessments(spark, data_dir), spec, relative_error, ws)
     return ws.write_parquet(cleaned, "cleaned")
 
 
-def engineered_assessments(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+def engineered_assessments(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, spec: AssessmentSpec = DEFAULT_SPEC
+) -> DataFrame:
     """Clean, derive features and write the result as this run's engineered table."""
     ws = workspace or Workspace(spark)
-    cleaned = cleaned_assessments(spark, data_dir, workspace=ws)
-    return ws.write_parquet(engineer_features(cleaned), "engineered")
+    cleaned = cleaned_assessments(spark, data_dir, workspace=ws, spec=spec)
+    return ws.write_parquet(engineer_features(cleaned, spec), "engineered")
 
 
 def clean_assessments(spark: SparkSession, data_dir: str) -> DataFrame:

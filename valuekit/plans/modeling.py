@@ -5,17 +5,21 @@ assessed value on the engineered features, and the end-to-end valuation job.
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
+from functools import reduce
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuekit.functions.scalar import vector_text
+from valuekit.functions.scalar import age_plain, smoothed_ratio, vector_text
 from valuekit.models import training as T
 from valuekit.operators.groups import pivot_grid
+from valuekit.operators.joins import checked_broadcast, null_safe_join
 from valuekit.operators.metrics import median_abs_error, regression_metrics
+from valuekit.operators.rows import cast_to_int, fill_defaults
 from valuekit.plans.cleaning import clean_table, engineer_features, engineered_assessments
-from valuekit.plans.ingest import ingest_raw, typed_raw
+from valuekit.plans.ingest import ingest_raw, land_feed_pages, typed_raw
 from valuekit.sources.files import csv_sink, read_csv_folder
 from valuekit.spec import DEFAULT_SPEC, AssessmentSpec
 from valuekit.workspace import Workspace
@@ -128,6 +132,48 @@ def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return ws.write_parquet(scored, "scored")
 
 
+def value_records(
+    records: DataFrame, engineered: DataFrame, model: PipelineModel, spec: AssessmentSpec = SPEC
+) -> DataFrame:
+    """``records`` with the features of the model and its ``prediction``; every record stays.
+
+    Missing values get the defaults of cleaning. Group means are those of the ``engineered`` assessments, so no
+    record's prediction depends on another record. Where a feature is null, as the mean of an unknown group is,
+    so is the prediction.
+    """
+    rows = cast_to_int(fill_defaults(records, spec.fill_defaults), [spec.roll_year_col, spec.year_col])
+    rows = rows.withColumn(spec.ratio_col, smoothed_ratio(spec.value_col, spec.area_col, spec.ratio_offset))
+    rows = rows.withColumn(spec.age_col, age_plain(spec.year_col, spec.as_of_year))
+    means = checked_broadcast(engineered.groupBy(spec.group_col).agg(F.first(spec.group_mean_col).alias(spec.group_mean_col)))
+    rows = null_safe_join(rows, means, [spec.group_col], "left")
+    lenient = model.copy()
+    lenient.stages[0].setHandleInvalid("keep")
+    complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in spec.features])
+    return lenient.transform(rows).withColumn("prediction", F.when(complete, F.col("prediction")))
+
+
+def value_feed_records(spark: SparkSession, data_dir: str, ws: Workspace) -> DataFrame:
+    """Value the feed's records with the model and engineered table that a training job left in ``ws``.
+
+    A missing model fails the job. The valued records are written, and those without a prediction are counted.
+    """
+    model = load_model(ws.path("model"))
+    place = ("feed", "page_offset", "record_index")
+    records = typed_raw(land_feed_pages(spark, data_dir, ws), *place)
+    valued = value_records(records, spark.read.parquet(ws.path("engineered")), model)
+    columns = [*place, SPEC.key_col, SPEC.roll_year_col, SPEC.group_col, SPEC.value_col, "prediction"]
+    valued = ws.write_parquet(valued.select(*columns), "valued_records")
+    log.info("records without a prediction: %s", valued.where(F.col("prediction").isNull()).count())
+    return valued
+
+
+def value_new_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the training job on the assessments, then value the feed's records with the model it saved."""
+    ws = Workspace(spark)
+    train_and_evaluate_table(engineered_assessments(spark, data_dir, ws), ws)
+    return value_feed_records(spark, data_dir, ws)
+
+
 def _tree_predictions(spark: SparkSession, data_dir: str, estimator) -> DataFrame:
     ws = Workspace(spark)
     split = _engineered_split(spark, data_dir, ws)
@@ -146,22 +192,71 @@ def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tree_predictions(spark, data_dir, T.forest_estimator(SPEC))
 
 
-def compare_models_table(split: DataFrame, spec: AssessmentSpec = SPEC) -> tuple[DataFrame, dict]:
-    """Fit the linear, tree and forest models on one split; RMSE and R² of each on the test rows."""
-    train = split.filter(F.col("side") == "train")
-    test = split.filter(F.col("side") == "test")
-    estimators = {
+def usual_regressors(spec: AssessmentSpec = SPEC) -> dict[str, Estimator]:
+    """The linear, tree and forest regressors that are compared by default."""
+    return {
         "LinearRegression": T.linear_estimator(spec),
         "DecisionTree": T.tree_estimator(spec),
         "RandomForest": T.forest_estimator(spec),
     }
-    models = {name: T.fit(train, est, spec) for name, est in estimators.items()}
-    scored = None
-    for name, model in models.items():
-        part = model.transform(test).select(F.lit(name).alias("model"), spec.label, "prediction")
-        scored = part if scored is None else scored.unionByName(part)
-    table = regression_metrics(scored, spec.label, "prediction", ["model"]).select("model", "rmse", "r2")
-    return table, models
+
+
+def compare_regressors(
+    split: DataFrame, regressors: dict[str, Estimator], spec: AssessmentSpec = SPEC, by: tuple[str, ...] = ()
+) -> tuple[DataFrame, dict[str, PipelineModel]]:
+    """Fit any named regressors on the training rows; their errors on the test rows, for each group of ``by``."""
+    if not regressors:
+        raise ValueError("no regressors to compare")
+    train = split.filter(F.col("side") == "train")
+    test = split.filter(F.col("side") == "test")
+    models = {name: T.fit(train, est, spec) for name, est in regressors.items()}
+    scored = [m.transform(test).select(F.lit(name).alias("model"), *by, spec.label, "prediction") for name, m in models.items()]
+    return regression_metrics(reduce(DataFrame.unionByName, scored), spec.label, "prediction", ["model", *by]), models
+
+
+def compare_models_table(split: DataFrame, spec: AssessmentSpec = SPEC) -> tuple[DataFrame, dict]:
+    """Fit the linear, tree and forest models on one split; RMSE and R² of each on the test rows."""
+    table, models = compare_regressors(split, usual_regressors(spec), spec)
+    return table.select("model", "rmse", "r2"), models
+
+
+def compare_regressors_all_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of four regressors for each property type, with business and farm properties kept.
+
+    Most properties have no business or farm value, so the usual fences of these columns would remove all that do.
+    """
+    spec = replace(SPEC, fence_flat_columns=False, guard_feature_age=True)
+    split = T.with_split(engineered_assessments(spark, data_dir, spec=spec), spec)
+    regressors = usual_regressors(spec) | {"BoostedTrees": T.boosted_estimator(spec)}
+    return compare_regressors(split, regressors, spec, by=("property_type",))[0]
+
+
+def backtest_by_roll_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors on each roll year of the linear model fitted on all earlier years."""
+    return backtest(engineered_assessments(spark, data_dir))
+
+
+def backtest(engineered: DataFrame, spec: AssessmentSpec = SPEC) -> DataFrame:
+    """One row for each roll year but the first: ``roll_year, train_n, n, rmse, r2, mae``.
+
+    Group means come from the training rows alone; a group they lack gets their overall mean. Rows without a
+    roll year are left out. There is one fit for each year, and only the list of years reaches the driver.
+    """
+    year, mean = spec.roll_year_col, spec.group_mean_col
+    dated = engineered.where(F.col(year).isNotNull()).drop(mean)
+    years = sorted(r[0] for r in dated.select(year).distinct().collect())
+    scored = []
+    for now in years[1:]:
+        past = dated.where(F.col(year) < now)
+        overall = past.agg(F.count(F.lit(1)).alias("n"), F.avg(spec.value_col).alias("mean")).first()
+        known = checked_broadcast(past.groupBy(spec.group_col).agg(F.avg(spec.value_col).alias(mean)))
+        rows = null_safe_join(dated.where(F.col(year) <= now), known, [spec.group_col], "left").fillna({mean: overall["mean"]})
+        model = T.fit(rows.where(F.col(year) < now), T.linear_estimator(spec), spec)
+        test = model.transform(rows.where(F.col(year) == now))
+        scored.append(test.select(year, F.lit(overall["n"]).cast("long").alias("train_n"), spec.label, "prediction"))
+    if not scored:
+        return engineered.sparkSession.createDataFrame([], f"{year} int, train_n long, n long, rmse double, r2 double, mae double")
+    return regression_metrics(reduce(DataFrame.unionByName, scored), spec.label, "prediction", [year, "train_n"])
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +273,7 @@ def best_of_three_models(spark: SparkSession, data_dir: str) -> DataFrame:
     best = table.orderBy(F.col("rmse").asc_nulls_last(), F.col("model").asc()).first()
     models[best["model"]].write().overwrite().save(ws.path("best_model"))
     log.info("best model: %s (rmse %s)", best["model"], best["rmse"])
-    return table.filter(F.col("model") == best["model"])
+    return ws.write_parquet(table.filter(F.col("model") == best["model"]), "best_model_choice")
 
 
 def _cross_validation(spark: SparkSession, data_dir: str, ws: Workspace) -> tuple[T.CrossValidation, DataFrame]:

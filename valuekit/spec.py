@@ -39,6 +39,10 @@ class AssessmentSpec:
     fence_k: float = 1.5
     # Quartile rank error of the cleaning fences; 0 means exact.
     fence_relative_error: float = 0.0
+    # Whether a column whose quartiles are equal, such as a mostly empty one, removes every other value.
+    fence_flat_columns: bool = True
+    # Whether the feature stage gives properties of unknown year the age 0 instead of the full calendar year.
+    guard_feature_age: bool = False
     label: str = "re_assessed_value"
     features: tuple[str, ...] = (
         "assessed_value",
