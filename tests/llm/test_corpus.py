@@ -6,6 +6,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -181,6 +182,28 @@ def test_language_model_counts_and_gain(spark, odd):
     assert full > base / 3
 
 
+def test_base_scores_match_counts_with_dominant_words(spark):
+    """One word makes up most of the training tokens, another most of the held-out ones."""
+    rows = [(i, "The " * 400 + f"w{i % 7} end", False) for i in range(40)] + [(i, "only " * 300 + "the w1", True) for i in range(40, 60)]
+    learned = Counter(w for _, text, held in rows if not held for w in [*lower(text).split(), "\n"])
+    size, total = len(learned), sum(learned.values())
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held boolean")
+    for r in pitmanyor.score_texts(docs, "held").collect():
+        tokens = [*lower(rows[r.doc_id][1]).split(), "\n"]
+        assert (r.n_tokens, r.train_tokens, r.n_known) == (len(tokens), total, sum(w in learned for w in tokens))
+        assert r.base_score == pytest.approx(sum(np.log10((learned[w] + 1) / (total + size + 1)) for w in tokens))
+
+
+def test_gibbs_moves_reach_the_seating_distribution():
+    """Tables of three customers of one dish, against the exact probabilities of all their seatings."""
+    opening, d = 0.8, pitmanyor.DISCOUNT
+    seats = pitmanyor.Seating(np.full(40_000, 3), np.random.default_rng(1))
+    for _ in range(40):
+        tables = seats.sample(np.full(40_000, opening))
+    exact = np.array([opening * (1 - d) * (2 - d), 3 * opening**2 * (1 - d), opening**3])
+    assert np.bincount(tables.astype(int), minlength=4)[1:] / 40_000 == pytest.approx(exact / exact.sum(), abs=0.01)
+
+
 def test_classifiers_on_held_out_labels(spark, sf001, odd):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
