@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from valuekit.llm import copies, fingerprints, language, neardup, packing, pitmanyor, prefixbpe, quality, tokencounts, toxicity
+from valuekit.llm import copies, fingerprints, language, neardup, packing, pitmanyor, prefixbpe, quality, tokencounts, toxicity, wordtokens
 from valuekit.llm.textscan import span_hashes, word_spans
 from valuekit.llm.wordtokens import tokenizer_file, word_tokens
 
@@ -112,6 +112,13 @@ def test_packing_holds_every_token(spark, odd):
     assert packing.pack_documents(odd.limit(0), path).count() == 0
 
 
+def test_words_are_forgotten_but_for_the_empty_one(monkeypatch):
+    monkeypatch.setattr(wordtokens, "REMEMBERED", 3)
+    tokens = wordtokens.WordTokens(tokenizer_file("word_bpe_49k.json"))
+    for text in ["one two three four", "five six", "", " seven  eight\n\nnine ", "ten  eleven", "two "]:
+        assert np.frombuffer(tokens.encode(text), "<u4").tolist() == tokens.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_best_fit_keeps_every_capacity(rule):
     lengths = np.random.default_rng(2).integers(1, 77, 400)

@@ -74,6 +74,7 @@ class WordTokens:
             if new := list({w for w, _ in plain.values() if w not in known}):
                 if len(known) > REMEMBERED:
                     known.clear()
+                    known[""] = b""
                     new = list({w for w, _ in plain.values()})
                 self._learn(new)
             for i, (word, end) in plain.items():
