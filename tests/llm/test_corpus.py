@@ -38,7 +38,7 @@ def components(rows: list[tuple], n: int, percent: int) -> list[tuple]:
     for _, text in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", lower(text))
         sets.append({tuple(words[k : k + n]) for k in range(max(1, len(words) - n + 1))} if words else set())
-    root = list(range(len(rows)))
+    root, links = list(range(len(rows))), [0] * len(rows)
 
     def find(x: int) -> int:
         return x if root[x] == x else find(root[x])
@@ -47,11 +47,13 @@ def components(rows: list[tuple], n: int, percent: int) -> list[tuple]:
         for j in range(i):
             if a and sets[j] and 100 * len(a & sets[j]) >= percent * len(a | sets[j]):
                 root[find(i)] = find(j)
+                links[i] += 1
+                links[j] += 1
     least = {}
     for k, (i, _) in enumerate(rows):
         if i is not None:
             least[find(k)] = min(i, least.get(find(k), i))
-    return sorted(((i, len(sets[k]), least.get(find(k))) for k, (i, _) in enumerate(rows)), key=repr)
+    return sorted(((i, len(sets[k]), least.get(find(k)), links[k]) for k, (i, _) in enumerate(rows)), key=repr)
 
 
 def test_near_copies_match_brute_force(spark, odd):

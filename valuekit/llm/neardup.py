@@ -5,9 +5,9 @@ in. Every order used here puts tokens that one document alone holds first, so a
 own has nothing to look up and leaves early. What is left is looked up by its rarest shared tokens, must also
 share a first token under each of the other orders, and is then compared in full.
 
-Documents with equal sets are one node. Within a list of documents that share a token, each is first compared
-with one pivot; only documents that are then still in different components are compared with each other. So a
-large group of copies costs about one comparison for each document, and no link between components is missed.
+Documents with equal sets are one node, so exact copies cost nothing more. All other pairs that pass are compared,
+also within a component. Sets are compared block by block: a large group of near copies is spread over many tasks,
+and each set is sent once for each block that it meets, not once for each pair.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,8 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 #: Orders besides "rarest first" under which a pair must share a first token.
 MORE_ORDERS = (1, 2)
+#: About how many sets, and shingles in all, are compared at once with as many others.
+BLOCK_SETS, BLOCK_SHINGLES = 128, 1 << 16
 
 
 def _sets(data: np.ndarray, bounds: np.ndarray, n: int) -> Iterator[np.ndarray]:
@@ -73,6 +76,42 @@ def _shared(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return owners[several], tokens[several], held[several]
 
 
+def _lists(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a column of lists, and n + 1 bounds."""
+    sizes = pc.list_value_length(column).to_numpy()
+    return pc.list_flatten(column).to_numpy(), np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+
+
+def _common(tokens: tuple[np.ndarray, np.ndarray], a: tuple[int, int], b: tuple[int, int]) -> np.ndarray:
+    """How many tokens each of the sets from a[0] to a[1] has in common with each of those from b[0] to b[1]."""
+    values, ptr = tokens
+    sides = [(values[ptr[i] : ptr[j]], np.repeat(np.arange(j - i), np.diff(ptr[i : j + 1])), j - i) for i, j in (a, b)]
+    both = np.intersect1d(sides[0][0], sides[1][0])
+    same = np.zeros((sides[0][2], sides[1][2]))
+    for k in range(0, len(both), 4096):
+        part, holds = both[k : k + 4096], []
+        for own, owner, n in sides:
+            at = np.minimum(np.searchsorted(part, own), len(part) - 1)
+            hit = part[at] == own
+            holds.append(np.zeros((n, len(part)), dtype=np.float32))
+            holds[-1][owner[hit], at[hit]] = 1
+        same += holds[0] @ holds[1].T
+    return same
+
+
+def _roots(x: np.ndarray, y: np.ndarray, n: int) -> np.ndarray:
+    """The first of n nodes that each is connected to by the edges between ``x`` and ``y``."""
+    root = np.arange(n)
+    while True:
+        low, before = np.minimum(root[x], root[y]), root.copy()
+        for side in (x, y):
+            np.minimum.at(root, before[side], low)
+            np.minimum.at(root, side, low)
+        root = root[root]
+        if (root == before).all():
+            return root
+
+
 def _lookups(n: Column, percent: int) -> Column:
     """How many first tokens of a set of n must be looked at to miss no set that is alike enough."""
     return n - F.floor((n * percent + 99) / 100) + 1
@@ -81,12 +120,14 @@ def _lookups(n: Column, percent: int) -> Column:
 def near_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = SHINGLE_WORDS, percent: int = PERCENT
 ) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to, for each document.
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` for each document.
+
+    A component's id is the smallest id that links lead to; ``n_links`` counts the other rows that a row links with.
 
     Words are lower-cased (A to Z) and split at ASCII white space. Sets link when the intersection is at least
     ``percent`` hundredths of the union. A text with fewer than n words is one shingle; one without words links
-    with nothing and is its own component. Rows with equal texts are in one component even if they repeat an id
-    or have none; a null id is never a component's id unless all its ids are null. Other columns are ignored.
+    with nothing and is its own component. Rows with equal texts link even if they repeat an id or have none;
+    a null id is never a component's id unless all its ids are null. Other columns are ignored.
     """
     spark = docs.sparkSession
     work = Workspace(spark)
@@ -102,7 +143,7 @@ def near_copies(
         carry_scores(texts, "text", ["doc_id"], "n_shingles long, set_id long, first long", describe), "sets"
     )
     classes = described.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("n"), F.first("first").alias("first")
+        F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("n"), F.first("first").alias("first"), F.count(F.lit(1)).alias("size")
     )
 
     # Sets that share enough of the first part of the token space to have a first token in common with another.
@@ -185,47 +226,68 @@ def near_copies(
         "ranked",
     )
 
-    def links(pairs: DataFrame) -> DataFrame:
-        """The pairs (``a``, ``b``) that pass the filter of every order and are alike enough."""
-        a, b = (ranked.select(*[F.col(c).alias(f"{s}_{c}") for c in ranked.columns if c != "order_0"]) for s in "ab")
-        both = pairs.join(a, F.col("a") == F.col("a_set_id")).join(b, F.col("b") == F.col("b_set_id"))
-        for k in MORE_ORDERS:
-            both = both.where(F.arrays_overlap(f"a_order_{k}", f"b_order_{k}"))
-        same = F.size(F.array_intersect("a_shingles", "b_shingles"))
-        return both.where(100 * same >= percent * (F.col("a_n") + F.col("b_n") - same)).select("a", "b")
-
-    def possible(a: str, b: str, common: str) -> Column:
-        """Whether two sets could be alike enough by their sizes and by how many tokens they can have in common."""
-        return F.least(f"{a}.{common}", f"{b}.{common}") * (100 + percent) >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
-
     # "rest" counts the shared tokens from this one on: enough of them, if it is the first that a pair has in common.
     lists = work.write_parquet(
         ranked.select(F.posexplode("order_0").alias("at", "token"), "set_id", "n", "common_n").withColumn("rest", F.col("common_n") - F.col("at")),
         "lists",
     )
-    best = F.max(F.struct((F.col("common_n") / F.col("n")).alias("part"), "set_id", "n", "common_n")).alias("best")
-    pivots = lists.groupBy("token").agg(best, F.count(F.lit(1)).alias("size")).where("size > 1").select("token", "best.*")
-    starred = lists.alias("x").join(pivots.alias("y"), "token").where("x.set_id <> y.set_id").where(possible("x", "y", "common_n"))
-    near = work.write_parquet(links(starred.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()), "near")
-    joined = connected_components(near, work, "near")
-
-    # What one comparison with a pivot left in different components.
-    placed = lists.join(joined, F.col("set_id") == F.col("node"), "left").select(lists["*"], F.coalesce("root", "set_id").alias("root"))
-    roots = placed.groupBy("token", "root").agg(F.count(F.lit(1)).alias("size"), F.min("n").alias("n"))
-    split = roots.groupBy("token").agg(
-        F.max(F.struct("size", "root"))["root"].alias("main"), F.min("n").alias("least"), F.count(F.lit(1)).alias("parts")
-    ).where("parts > 1")
-    apart = placed.join(split, "token").where(F.col("rest") * (100 + percent) >= percent * (F.col("n") + F.col("least")))
-    rest = apart.where("root <> main").alias("x").join(apart.alias("y"), "token").where("x.root <> y.root").where(possible("x", "y", "rest"))
-    pairs = rest.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
-    more = work.write_parquet(links(pairs), "more")
-    joined = connected_components(near.union(more), work, "all")
-
-    named = classes.join(joined, F.col("set_id") == F.col("node"), "left").select("set_id", "least_id", F.coalesce("root", "set_id").alias("root"))
+    # Sets are put into blocks by the token that they share with most others, so that like sets travel together.
+    crowds = lists.groupBy("token").agg(F.count(F.lit(1)).alias("sets"), F.sum("n").alias("shingles")).where("sets > 1")
+    top = lists.join(crowds, "token").groupBy("set_id").agg(F.max(F.struct("sets", "shingles", "token")).alias("top"))
+    parts_of_crowd = F.ceil(F.greatest(F.col("top.sets") / BLOCK_SETS, F.col("top.shingles") / BLOCK_SHINGLES))
+    blocks = work.write_parquet(
+        top.join(classes.select("set_id", "size"), "set_id").select(
+            "set_id", "size", F.xxhash64("top.token", F.pmod(F.xxhash64("set_id"), parts_of_crowd)).alias("block")
+        ),
+        "blocks",
+    )
+    held = work.write_parquet(
+        lists.join(blocks, "set_id").groupBy("token", "block").agg(F.max("rest").alias("rest"), F.min("n").alias("n"), F.count(F.lit(1)).alias("sets")),
+        "held",
+    )
+    enough = F.least("x.rest", "y.rest") * (100 + percent) >= percent * (F.col("x.n") + F.col("y.n"))
+    met = held.alias("x").join(held.alias("y"), "token").where("x.block < y.block OR x.block = y.block AND x.sets > 1").where(enough)
+    meetings = met.select(F.col("x.block").alias("a"), F.col("y.block").alias("b")).distinct()
+    meetings = work.write_parquet(meetings.withColumn("home", F.pmod(F.xxhash64("a", "b"), F.lit(buckets))), "meetings")
+    guests = meetings.select(F.col("home").alias("place"), F.explode(F.array("a", "b")).alias("block")).distinct().join(blocks, "block").join(ranked, "set_id")
+
+    def compare(meetings: pa.Table, guests: pa.Table) -> pa.Table:
+        """Every pair of sets of two blocks that meet: links of each set, and the smallest set they lead to here."""
+        guests = guests.sort_by([("block", "ascending"), ("set_id", "ascending")])
+        ids, sizes, ns, block = (guests.column(c).to_numpy() for c in ("set_id", "size", "n", "block"))
+        tokens = {c: _lists(guests.column(c)) for c in (*(f"order_{k}" for k in MORE_ORDERS), "shingles")}
+        found = [np.zeros((2, 0), dtype=np.int64)]
+        ends = [np.searchsorted(block, meetings.column(c).to_numpy(), side).tolist() for c in "ab" for side in ("left", "right")]
+        for a, a_end, b, b_end in zip(*ends, strict=True):
+            alike = np.ones((a_end - a, b_end - b), dtype=bool)
+            if a == b:
+                alike = np.triu(alike, 1)
+            for k in MORE_ORDERS:
+                if alike.any():
+                    alike &= _common(tokens[f"order_{k}"], (a, a_end), (b, b_end)) > 0
+            if alike.any():
+                same = _common(tokens["shingles"], (a, a_end), (b, b_end))
+                alike &= 100 * same >= percent * (ns[a:a_end, None] + ns[None, b:b_end] - same)
+                found.append(np.array(np.nonzero(alike)) + [[a], [b]])
+        x, y = np.concatenate(found, axis=1)
+        links = np.bincount(x, weights=sizes[y], minlength=len(ids)) + np.bincount(y, weights=sizes[x], minlength=len(ids))
+        linked, root = np.flatnonzero(links), _roots(x, y, len(ids))
+        return pa.table({"a": ids[linked], "b": ids[root[linked]], "n_links": links[linked].astype(np.int64)})
+
+    pairs = work.write_parquet(
+        meetings.groupBy("home").cogroup(guests.groupBy("place")).applyInArrow(compare, "a long, b long, n_links long"), "links"
+    )
+    joined = connected_components(pairs.select("a", "b"), work, "linked")
+
+    # A link between two sets is one between each document of the one and each of the other.
+    linked = pairs.groupBy(F.col("a").alias("set_id")).agg(F.sum("n_links").alias("others"))
+    named = classes.join(joined, F.col("set_id") == F.col("node"), "left").join(linked, "set_id", "left").select(
+        "set_id", "least_id", F.coalesce("root", "set_id").alias("root"), (F.coalesce("others", F.lit(0)) + F.col("size") - 1).alias("n_links")
+    )
     smallest = named.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    return (
-        described.join(named.join(smallest, "root").select("set_id", "component_id"), "set_id", "left")
-        .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    return described.join(named.join(smallest, "root").select("set_id", "component_id", "n_links"), "set_id", "left").select(
+        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
 
 
