@@ -64,7 +64,7 @@ def test_near_copies_match_brute_force(spark, odd):
         words = base[:]
         for _ in range(draw.randrange(6)):
             words[draw.randrange(120)] = draw.choice(["red", "blue", f"q{draw.randrange(999)}"])
-        rows.append((i, " ".join(words[draw.randrange(8) :])))
+        rows.append((i if i % 9 else None, " ".join(words[draw.randrange(8) :])))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     for n, percent in ((4, 85), (5, 80)):
         got = sorted(map(tuple, neardup.near_copies(docs, n=n, percent=percent).collect()), key=repr)
@@ -72,6 +72,13 @@ def test_near_copies_match_brute_force(spark, odd):
     assert neardup.near_copies(odd.limit(0)).count() == 0
 
 
+def test_one_near_copy_stays_without_ids(spark):
+    a, b, c = (" ".join(f"{x}{k}" for k in range(60)) for x in "abc")
+    rows = [(1, a), (None, a + " x"), (None, b), (None, b + " x"), (None, b + " y"), (None, c), (None, None)]
+    got = neardup.without_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, (r.text or "-")[0]) for r in got) == [(0, "-"), (0, "b"), (0, "c"), (1, "a")]
+
+
 def test_exact_copies(spark, odd):
     got = copies.exact_copies(odd, keep="largest").collect()
     assert len(got) == len(ODD)

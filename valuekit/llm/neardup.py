@@ -55,7 +55,7 @@ def _spread(owners: np.ndarray, tokens: np.ndarray, buckets: int) -> pa.RecordBa
     order = np.argsort(bucket, kind="stable")
     owners, tokens = owners[order], tokens[order]
     found, starts = np.unique(bucket[order], return_index=True)
-    ends = [*starts[1:].tolist(), len(tokens)]
+    ends = [*starts[1:].tolist(), len(tokens)][: len(starts)]
     cut = lambda x: pa.array([x[a:b].tobytes() for a, b in zip(starts.tolist(), ends, strict=True)], pa.binary())
     return pa.RecordBatch.from_arrays([pa.array(found), cut(tokens), cut(owners)], names=["bucket", "tokens", "owners"])
 
@@ -129,21 +129,32 @@ def near_copies(
     with nothing and is its own component. Rows with equal texts link even if they repeat an id or have none;
     a null id is never a component's id unless all its ids are null. Other columns are ignored.
     """
+    return _linked(docs, id_col, text_col, n, percent).select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def _text_key(doc_id: Column, text: Column) -> Column:
+    """Tells rows without an id apart; null for all others."""
+    return F.when(doc_id.isNull(), F.xxhash64(text.cast("string")))
+
+
+def _linked(docs: DataFrame, id_col: str, text_col: str, n: int, percent: int) -> DataFrame:
+    """What :func:`near_copies` returns, with ``text_key``, and ``component_key``, the smallest one of the component."""
     spark = docs.sparkSession
     work = Workspace(spark)
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     share = min(1.0, (100 - percent) / 100 + 0.1)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    texts = texts.withColumn("text_key", _text_key(F.col("doc_id"), F.col("text")))
 
     def describe(data: np.ndarray, bounds: np.ndarray, rows: pa.RecordBatch) -> list[pa.Array]:
         found = [(len(s), _set_id(s), len(_first(s, share))) for s in _sets(data, bounds, n)]
         return [pa.array(column, pa.int64()) for column in zip(*found, strict=True)]
 
     described = work.write_parquet(
-        carry_scores(texts, "text", ["doc_id"], "n_shingles long, set_id long, first long", describe), "sets"
+        carry_scores(texts, "text", ["doc_id", "text_key"], "n_shingles long, set_id long, first long", describe), "sets"
     )
     classes = described.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("n"), F.first("first").alias("first"), F.count(F.lit(1)).alias("size")
+        F.min("doc_id").alias("least_id"), F.min("text_key").alias("least_key"), F.first("n_shingles").alias("n"), F.first("first").alias("first"), F.count(F.lit(1)).alias("size")
     )
 
     # Sets that share enough of the first part of the token space to have a first token in common with another.
@@ -170,7 +181,8 @@ def near_copies(
         sets = list(_sets(data, bounds, n))
         return [pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))]
 
-    chosen = texts.join(left.select(F.col("least_id").alias("doc_id"), F.col("set_id").alias("wanted")), "doc_id")
+    wanted = left.select("least_id", F.when(F.col("least_id").isNull(), F.col("least_key")).alias("key"), F.col("set_id").alias("wanted"))
+    chosen = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("least_id")) & F.col("text_key").eqNullSafe(F.col("key")))
     listed = carry_scores(chosen, "text", ["wanted"], "set_id long, shingles array<long>", list_shingles)
     listed = work.write_parquet(listed.where("wanted = set_id").drop("wanted").dropDuplicates(["set_id"]), "shingles")
 
@@ -186,7 +198,7 @@ def near_copies(
         home = owners % buckets
         order = np.argsort(home, kind="stable")
         found, starts = np.unique(home[order], return_index=True)
-        ends = [*starts[1:].tolist(), len(order)]
+        ends = [*starts[1:].tolist(), len(order)][: len(starts)]
         cut = lambda x: [x[order][i:j].tobytes() for i, j in zip(starts.tolist(), ends, strict=True)]
         columns = [found, *(pa.array(cut(x), pa.binary()) for x in (owners, tokens, held))]
         return pa.table(columns, names=["home", "owners", "tokens", "held"])
@@ -282,19 +294,26 @@ def near_copies(
     # A link between two sets is one between each document of the one and each of the other.
     linked = pairs.groupBy(F.col("a").alias("set_id")).agg(F.sum("n_links").alias("others"))
     named = classes.join(joined, F.col("set_id") == F.col("node"), "left").join(linked, "set_id", "left").select(
-        "set_id", "least_id", F.coalesce("root", "set_id").alias("root"), (F.coalesce("others", F.lit(0)) + F.col("size") - 1).alias("n_links")
+        "set_id", "least_id", "least_key", F.coalesce("root", "set_id").alias("root"), (F.coalesce("others", F.lit(0)) + F.col("size") - 1).alias("n_links")
     )
-    smallest = named.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    return described.join(named.join(smallest, "root").select("set_id", "component_id", "n_links"), "set_id", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+    smallest = named.groupBy("root").agg(F.min("least_id").alias("component_id"), F.min("least_key").alias("component_key"))
+    placed = named.join(smallest, "root").select("set_id", "component_id", "component_key", "n_links")
+    either = lambda found, own: F.when(F.col("n_shingles") > 0, F.col(found)).otherwise(F.col(own)).alias(found)
+    return described.join(placed, "set_id", "left").select(
+        "doc_id", "text_key", "n_shingles", either("component_id", "doc_id"), either("component_key", "text_key"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
 
 
 def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """The document with the smallest id of each component, with its columns; remove exact copies first."""
-    stay = near_copies(docs, id_col, text_col, n, percent).where("doc_id <=> component_id").select(F.col("doc_id").alias("__id"))
-    return docs.join(stay, docs[id_col].eqNullSafe(stay["__id"]), "left_semi")
+    """The document with the smallest id of each component, with its columns; remove exact copies first.
+
+    Of a component in which no document has an id, one stays.
+    """
+    first = "doc_id = component_id OR component_id IS NULL AND text_key <=> component_key"
+    stay = _linked(docs, id_col, text_col, n, percent).where(first).select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"))
+    key = _text_key(docs[id_col], docs[text_col])
+    return docs.join(stay, docs[id_col].eqNullSafe(stay["__id"]) & key.eqNullSafe(stay["__key"]), "left_semi")
 
 
 def near_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
