@@ -16,10 +16,15 @@ from valuekit.workspace import Workspace
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: those without a letter."""
+    """Drop documents whose language cannot be told: those without a letter, or as likely in one as in another.
+
+    Where no document names its language, only those without a letter go.
+    """
     model = language.train_languages(docs)
-    found = language.identify_languages(docs.withColumnRenamed("score", "__score"), model, docs.columns)
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
+    if not model.families:
+        return docs.where(language.has_letter(F.col("text")))
+    found = language.identify_languages(docs, model, docs.columns, names=("__language", "__sure"))
+    return found.where(F.col("__sure") >= language.LEAST_SCORE).select(*docs.columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -122,7 +122,7 @@ def test_packing_holds_every_token(spark, odd):
 
 
 def test_words_are_forgotten_but_for_the_empty_one(monkeypatch):
-    monkeypatch.setattr(wordtokens, "REMEMBERED", 3)
+    monkeypatch.setattr(wordtokens, "REMEMBERED_BYTES", 3 * wordtokens.WORD_BYTES)
     tokens = wordtokens.WordTokens(tokenizer_file("word_bpe_49k.json"))
     for text in ["one two three four", "five six", "", " seven  eight\n\nnine ", "ten  eleven", "two "]:
         assert np.frombuffer(tokens.encode(text), "<u4").tolist() == tokens.tokenizer.encode(text, add_special_tokens=False).ids
@@ -253,3 +253,50 @@ def test_words_and_hashes_keep_to_their_text():
     assert list(zip(starts.tolist(), ends.tolist(), strict=True)) == [(0, 2), (3, 5), (5, 7)] and words.tolist() == [0, 2, 2, 3]
     hashes = span_hashes(data, starts, ends)
     assert hashes[0] == hashes[2] != hashes[1]
+
+
+def test_one_machine_for_each_pair_of_a_family(spark):
+    """Three languages that share most of their words are one family; a fourth is far from them."""
+    draw, rows = random.Random(8), []
+    common = [f"{a}{b}a" for a in "bdfgklmn" for b in ("ol", "er", "it")]
+    ends = {"aa": "ix", "ab": "oz", "ac": "uq", "zz": None}
+    for i in range(801):
+        lang = list(ends)[i % 4]
+        words = [draw.choice(common) + ends[lang] * (draw.random() < 0.4) if ends[lang] else draw.choice("щжю") * 3 for _ in range(40)]
+        rows.append((i, " ".join(words), lang))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train_languages(docs.where("doc_id % 5 > 0"))
+    assert model.families == [["aa", "ab", "ac"], ["zz"]] and len(model.bias) == 2 + 3
+    found = language.identify_languages(docs.where("doc_id % 5 = 0"), model, ["lang"]).collect()
+    assert np.mean([r.lang == r.lang_pred for r in found]) > 0.97 and min(r.score for r in found) > language.LEAST_SCORE
+
+
+def test_training_moves_no_text(spark, sf001, capsys):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    language.learnable_texts(docs, 600).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning") == 1
+    assert language.train_languages(docs.limit(0)).families == []
+
+
+def test_pipeline_stages_on_planted_documents(spark, tmp_path):
+    """Good prose stays; texts without letters, junk, exact copies and near copies go. All documents are made up."""
+    import corpus_pipeline
+
+    draw = random.Random(12)
+    words = {"en": ["the", "house", "of", "river", "green", "and", "walks", "slowly"], "de": ["das", "haus", "und", "fluss", "grün", "geht", "langsam", "über"]}
+    prose = lambda lang, n=80: " ".join(draw.choice(words[lang]) + str(draw.randrange(30)) * (draw.random() < 0.3) for _ in range(n)) + "."
+    rows = [(i, prose("en" if i % 2 else "de"), "en" if i % 2 else "de") for i in range(200)]
+    rows += [(i, " ".join(draw.choice(["CLICK!!!", "$$$", "WIN>>>", "#1"]) for _ in range(60)) + " a", "en") for i in range(200, 300)]
+    rows += [(300, "12 34 ... 56", None), (301, None, None), (302, "", "en")]
+    rows += [(400 + i, rows[i][1].replace("a", "A", 1), rows[i][2]) for i in range(0, 20, 2)] + [(500 + i, rows[i][1] + " more", rows[i][2]) for i in range(21, 40, 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").selectExpr("*", "'web' AS source", "length(text) AS n_chars", "0 AS score", "'x' AS lang_pred")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(i, int(i < 200), 0) for i in range(300)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    packed = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    copied = {400 + i for i in range(0, 20, 2)}
+    assert packed == {i for i in range(200) if i >= 20 or i % 2} | copied
+    for name in ("documents", "labels"):
+        spark.read.parquet(f"{tmp_path}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/none/{name}.parquet")
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0

@@ -1,21 +1,23 @@
 """Language identification in two steps: language family first, then the languages within it.
 
 Features are the shares of two- and three-byte sequences of the lower-cased text. Families are found by
-merging the languages whose mean profiles are most alike. One-versus-rest linear support vector machines
-tell families apart, others tell the languages of one family apart.
+merging the languages whose mean profiles are most alike. Linear support vector machines tell each family from
+all others; within a family there is one for every pair of languages, fitted on these two alone, and the
+language with the largest sum of margins wins.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuekit.llm.linear import Rows, carry_scores, fit_hinge, held_out
+from valuekit.llm.linear import Rows, carry_scores, fit_hinge, held_out, sampled
 from valuekit.llm.textscan import _LOWER
 from valuekit.tables import read_table
 
@@ -23,6 +25,8 @@ from valuekit.tables import read_table
 FIT_DOCUMENTS = 600
 PAIRS, TRIPLES = 1 << 16, 1 << 16
 UNDETERMINED = "und"
+#: A text with a lower score is as likely in another language. Texts of all learned languages score well above it.
+LEAST_SCORE = 0.3
 
 
 def sequences(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -49,7 +53,7 @@ def profiles(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray,
 @dataclass
 class LanguageModel:
     families: list[list[str]]
-    #: One column for each family, then one for each language in the order of the families.
+    #: One column for each family, then one for each pair of languages in the order of the families.
     weights: np.ndarray = field(repr=False)
     bias: np.ndarray = field(repr=False)
     sharpness: float = 4.0
@@ -67,16 +71,21 @@ class LanguageModel:
 
     def predict(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The most likely language of each text, within its most likely family, and how sure that is, from 0 to 1."""
+        if not self.families:
+            return np.full(len(bounds) - 1, UNDETERMINED, dtype=object), np.zeros(len(bounds) - 1)
         margins = self.margins(data, bounds) * self.sharpness
-        names, at = np.array([x for f in self.families for x in f], dtype=object), len(self.families)
-        family, sure = _choice(margins[:, :at])
-        best, score = np.zeros(len(margins), dtype=int), sure.copy()
+        family, sure = _choice(margins[:, : len(self.families)])
+        names, score, at = np.empty(len(margins), dtype=object), sure.copy(), len(self.families)
         for k, members in enumerate(self.families):
             rows = np.flatnonzero(family == k)
-            inner, likely = _choice(margins[rows, at : at + len(members)])
-            best[rows], score[rows] = inner + at - len(self.families), sure[rows] * likely
-            at += len(members)
-        return names[best], score
+            sums = np.zeros((len(rows), len(members)))
+            for i, j in combinations(range(len(members)), 2):
+                sums[:, i] += margins[rows, at]
+                sums[:, j] -= margins[rows, at]
+                at += 1
+            inner, likely = _choice(sums / max(len(members) - 1, 1))
+            names[rows], score[rows] = np.array(members, dtype=object)[inner], sure[rows] * likely
+        return names, score
 
 
 def _choice(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,8 +110,10 @@ def find_families(means: dict[str, np.ndarray]) -> list[list[str]]:
 
 
 def fit_languages(rows: Rows, langs: np.ndarray) -> LanguageModel:
-    """Fit on texts given by their profiles; needs at least one language."""
+    """Fit on texts given by their profiles. Without texts the model knows no language."""
     dims = PAIRS + TRIPLES
+    if not len(langs):
+        return LanguageModel([], np.zeros((0, dims), dtype=np.float32), np.zeros(0))
     means = {}
     for lang in sorted(set(langs)):
         own = rows.take(np.flatnonzero(langs == lang))
@@ -110,54 +121,62 @@ def fit_languages(rows: Rows, langs: np.ndarray) -> LanguageModel:
     scale = 1 / np.sqrt(sum(means.values()) / len(means) + 1e-5)
     scaled = Rows(rows.ptr, rows.cols, rows.vals * scale[rows.cols])
     families = find_families(means)
-    weights = []
-
-    def separate(part: Rows, labels: np.ndarray, classes: int) -> None:
-        for k in range(classes):
-            weights.append(fit_hinge(part, labels == k, dims, epochs=6) if classes > 1 else np.zeros(dims + 1))
-
-    family = {x: k for k, f in enumerate(families) for x in f}
-    separate(scaled, np.array([family[x] for x in langs]), len(families))
-    for members in families:
-        own = np.flatnonzero(np.isin(langs, members))
-        separate(scaled.take(own), np.array([members.index(x) for x in langs[own]]), len(members))
+    family = np.array([k for x in langs for k, members in enumerate(families) if x in members])
+    one = len(families) == 1
+    weights = [np.zeros(dims + 1) if one else fit_hinge(scaled, family == k, dims, epochs=6) for k in range(len(families))]
+    for first, second in (pair for members in families for pair in combinations(members, 2)):
+        own = np.flatnonzero((langs == first) | (langs == second))
+        weights.append(fit_hinge(scaled.take(own), langs[own] == first, dims, epochs=6))
     found = np.array(weights)
     return LanguageModel(families, (found[:, :dims] * scale).astype(np.float32), found[:, dims])
 
 
-def train_languages(docs: DataFrame, bound: int = FIT_DOCUMENTS) -> LanguageModel:
-    """Learn from columns ``text`` and ``lang``; rows without either, or without a letter, teach nothing."""
-    known = docs.where(F.col("lang").isNotNull() & has_letter(F.col("text")))
+def learnable_texts(docs: DataFrame, bound: int) -> DataFrame:
+    """``doc_id``, ``lang`` and ``text`` of about ``bound`` documents of each language at most.
+
+    There is one row of counts, and at least one row of weights, for each language, so the counts are broadcast and
+    texts stay where they are read.
+    """
+    known = docs.select("doc_id", "lang", "text").where(F.col("lang").isNotNull() & has_letter(F.col("text")))
     counts = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-    share = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) * F.col("n") < F.lit(1_000_000 * bound)
-    chosen = known.select("doc_id", "lang", "text").join(counts, "lang").where(share)
+    return known.join(F.broadcast(counts), "lang").where(sampled("doc_id", F.lit(float(bound)) / F.col("n")))
 
+
+def train_languages(docs: DataFrame, bound: int = FIT_DOCUMENTS) -> LanguageModel:
+    """Learn from columns ``text`` and ``lang``; rows without either, or without a letter, teach nothing.
+
+    Repeated rows count each. An empty table gives a model without languages.
+    """
     def listed(data: np.ndarray, bounds: np.ndarray, rows: pa.RecordBatch) -> list[pa.Array]:
         found = list(profiles(data, bounds))
         return [pa.array([x for x, _ in found], pa.list_(pa.int32())), pa.array([x for _, x in found], pa.list_(pa.float32()))]
 
-    got = carry_scores(chosen, "text", ["lang"], "cols array<int>, vals array<float>", listed).toPandas()
-    if not len(got):
-        raise ValueError("no document has both a text and a language")
+    got = carry_scores(learnable_texts(docs, bound), "text", ["lang"], "cols array<int>, vals array<float>", listed).toPandas()
     ptr = np.concatenate([[0], np.cumsum(got["cols"].map(len))]).astype(np.int64)
-    return fit_languages(Rows(ptr, np.concatenate(got["cols"]), np.concatenate(got["vals"])), got["lang"].to_numpy())
+    cols, vals = (np.concatenate([np.zeros(0, kind), *got[c]]) for c, kind in (("cols", np.int32), ("vals", np.float32)))
+    return fit_languages(Rows(ptr, cols, vals), got["lang"].to_numpy())
 
 
 def has_letter(text: Column) -> Column:
     return F.coalesce(text.cast("string").rlike(r"\p{L}"), F.lit(False))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, carried: list[str], text_col: str = "text") -> DataFrame:
-    """``carried`` columns, ``lang_pred`` and ``score``; a text that is null or has no letter is ``und`` with score 0."""
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, carried: list[str], text_col: str = "text", names: tuple[str, str] = ("lang_pred", "score")
+) -> DataFrame:
+    """``carried`` columns, the language and its score, called ``names``.
+
+    A text that is null or has no letter is ``und`` with score 0, as is every text where no language was learned.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(data: np.ndarray, bounds: np.ndarray, rows: pa.RecordBatch) -> list[pa.Array]:
-        names, sure = shared.value.predict(data, bounds)
+        found, sure = shared.value.predict(data, bounds)
         written = rows.column("__letter").to_numpy(zero_copy_only=False)
-        return [pa.array(np.where(written, names, UNDETERMINED), pa.string()), pa.array(np.where(written, sure, 0.0))]
+        return [pa.array(np.where(written, found, UNDETERMINED), pa.string()), pa.array(np.where(written, sure, 0.0))]
 
-    marked = docs.drop("lang_pred", "score").withColumn("__letter", has_letter(F.col(text_col)))
-    return carry_scores(marked, text_col, [*carried, "__letter"], "lang_pred string, score double", score).drop("__letter")
+    marked = docs.withColumn("__letter", has_letter(F.col(text_col)))
+    return carry_scores(marked, text_col, [*carried, "__letter"], f"{names[0]} string, {names[1]} double", score).drop("__letter")
 
 
 def languages_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:

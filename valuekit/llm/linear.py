@@ -97,9 +97,12 @@ def held_out(id_col: str | Column, modulus: int, remainder: int) -> Column:
 def bounded_sample(rows: DataFrame, id_col: str, bound: int) -> DataFrame:
     """About ``bound`` of the rows at most, chosen by a hash of their id, so a rerun chooses the same."""
     total = rows.count()
-    if total <= bound:
-        return rows
-    return rows.where(F.pmod(F.xxhash64(id_col, F.lit("sample")), F.lit(1_000_000)) < int(1_000_000 * bound / total))
+    return rows.where(sampled(id_col, F.lit(bound / total))) if total > bound else rows
+
+
+def sampled(id_col: str, share: Column) -> Column:
+    """Whether a row belongs to a sample of about that share of all rows, chosen by a hash of its id."""
+    return F.pmod(F.xxhash64(id_col, F.lit("sample")), F.lit(1 << 62)) < F.least(share, F.lit(1.0)) * F.lit(float(1 << 62))
 
 
 def carry_scores(

@@ -79,9 +79,10 @@ def _ratios(features: np.ndarray, ptr: np.ndarray, good: np.ndarray) -> np.ndarr
 
 
 def fit_quality(features: np.ndarray, ptr: np.ndarray, good: np.ndarray, folds: int = 3) -> QualityModel:
-    """Fit on documents given by their features; needs documents of both classes."""
+    """Fit on documents given by their features. Without both classes all texts get the same score, by their shares."""
     if good.all() or not good.any():
-        raise ValueError("labels of both classes are needed")
+        odds = (good.sum() + 1) / ((~good).sum() + 1)
+        return QualityModel(np.zeros(1 << BITS, np.float32), np.zeros((1 << BITS) + 1, np.float32), 1.0, float(np.log(odds)))
     own, margins = folds_of(len(good), folds), np.zeros(len(good))
     plain = Rows(ptr, features, np.ones(len(features), dtype=np.float32))
     for fold in [*range(folds), None]:
@@ -116,13 +117,20 @@ def labelled_features(docs: DataFrame, labels: DataFrame, names: list[str], boun
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, bound: int = FIT_DOCUMENTS) -> QualityModel:
-    """Fit on documents whose labels (``doc_id``, ``quality`` 0 or 1) may be learned from."""
+    """Fit on documents whose labels (``doc_id``, ``quality`` 0 or 1) may be learned from.
+
+    Documents that share an id share its label; one labelled twice takes the larger label. See :func:`fit_quality`
+    for tables without labels.
+    """
     features, ptr, known = labelled_features(docs, labels, ["quality"], bound)
     return fit_quality(features, ptr, known["quality"] == 1)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, carried: list[str], text_col: str = "text", name: str = "score") -> DataFrame:
-    """``carried`` columns and the likelihood, from 0 to 1, that a text is good. A null text counts as empty."""
+    """``carried`` columns and the likelihood, from 0 to 1, that a text is good. A null text counts as empty.
+
+    Every row is scored, repeated ones too; an empty table gives an empty result.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(data: np.ndarray, bounds: np.ndarray, rows: pa.RecordBatch) -> list[pa.Array]:

@@ -7,12 +7,15 @@ so memory in a task does not depend on how many rows Arrow puts into a batch; on
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 SLICE_ROWS = 60_000
+#: Words are hashed in runs of about so many bytes; each needs a few numbers of eight bytes for every byte.
+HASH_BYTES = 1 << 17
 #: The bytes that separate words: space, and tab to carriage return.
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[32, *range(9, 14)]] = True
@@ -33,16 +36,22 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _LOWER_CODES = _BYTE_CODES[_LOWER]
 _BASE = 0x5851F42D4C957F2D
-_powers: dict[int, np.ndarray] = {}
+
+
+@lru_cache(maxsize=8)
+def _few_powers(base: int) -> np.ndarray:
+    return _new_powers(base, HASH_BYTES + 1)
+
+
+def _new_powers(base: int, n: int) -> np.ndarray:
+    steps = np.full(n, base, dtype=np.uint64)
+    steps[:1] = 1
+    return np.cumprod(steps, dtype=np.uint64)
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """The first n powers of an odd number modulo 2^64."""
-    if base not in _powers or len(_powers[base]) < n:
-        steps = np.full(max(n, 1 << 16), base, dtype=np.uint64)
-        steps[0] = 1
-        _powers[base] = np.cumprod(steps, dtype=np.uint64)
-    return _powers[base][:n]
+    """The first n powers of an odd number modulo 2^64. Only those that texts of common words need are remembered."""
+    return _few_powers(base)[:n] if n <= HASH_BYTES + 1 else _new_powers(base, n)
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -82,7 +91,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: b
     at = 0
     while at < len(starts):
         origin = starts[at]
-        stop = max(at + 1, int(np.searchsorted(ends, origin + SLICE_BYTES, side="right")))
+        stop = max(at + 1, int(np.searchsorted(ends, origin + HASH_BYTES, side="right")))
         size = int(ends[stop - 1] - origin)
         sums = np.zeros(size + 1, dtype=np.uint64)
         np.cumsum(codes[data[origin : origin + size]] * powers(_BASE, size), out=sums[1:])

@@ -78,6 +78,13 @@ def fit_chain(features: np.ndarray, ptr: np.ndarray, labels: dict[str, np.ndarra
     words = Rows(ptr, features, np.ones(len(features), dtype=np.float32))
     for label in labels.values():
         positive, margins, dims = label > 0, np.zeros(n), (1 << BITS) + known.shape[1]
+        if positive.all() or not positive.any():
+            odds = float(np.log((positive.sum() + 1) / ((~positive).sum() + 1)))
+            chain.evidence.append(np.zeros(1 << BITS, np.float32))
+            chain.weights.append(np.zeros(dims + 1, np.float32))
+            chain.curves.append((1.0, odds))
+            known = np.column_stack([known, np.full(n, sigmoid(np.array(odds)))])
+            continue
         for fold in [*range(folds), None]:
             learn = np.flatnonzero(own != fold) if fold is not None else np.arange(n)
             part = words.take(learn)
@@ -96,7 +103,10 @@ def fit_chain(features: np.ndarray, ptr: np.ndarray, labels: dict[str, np.ndarra
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str], bound: int = FIT_DOCUMENTS) -> ToxicityChain:
-    """Fit on documents with 0/1 labels; one labelled twice takes the larger label, a null label teaches nothing."""
+    """Fit on documents with 0/1 labels; one labelled twice takes the larger label, a null label teaches nothing.
+
+    Without labelled documents every text gets the same probability.
+    """
     known = labels.groupBy("doc_id").agg(*[F.max(c).cast("int").alias(c) for c in categories]).dropna()
     texts = docs.select("doc_id", "text").join(F.broadcast(bounded_sample(known, "doc_id", bound)), "doc_id")
 
@@ -105,14 +115,16 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str], bo
         return [pa.array(np.split(features, ptr[1:-1]), pa.list_(pa.int32()))]
 
     got = carry_scores(texts, "text", categories, "features array<int>", listed).toPandas()
-    if not len(got):
-        raise ValueError("no document is labelled")
     ptr = np.concatenate([[0], np.cumsum(got["features"].map(len))]).astype(np.int64)
-    return fit_chain(np.concatenate(got["features"]).astype(np.int32), ptr, {c: got[c].to_numpy() for c in categories})
+    features = np.concatenate([np.zeros(0, np.int32), *got["features"]]).astype(np.int32)
+    return fit_chain(features, ptr, {c: got[c].to_numpy() for c in categories})
 
 
 def score_toxicity(docs: DataFrame, chain: ToxicityChain, carried: list[str], text_col: str = "text") -> DataFrame:
-    """``carried`` columns and a probability ``p_<category>`` for each category. A null text counts as empty."""
+    """``carried`` columns and a probability ``p_<category>`` for each category. A null text counts as empty.
+
+    Every row is scored, repeated ones too; an empty table gives an empty result.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(chain)
 
     def score(data: np.ndarray, bounds: np.ndarray, rows: pa.RecordBatch) -> list[pa.Array]:

@@ -11,7 +11,9 @@ from functools import lru_cache
 
 import numpy as np
 
-REMEMBERED = 1_000_000
+#: Bytes that the remembered words of a worker take, at most (about); a word takes some 200 besides its text and ids.
+REMEMBERED_BYTES = 64 << 20
+WORD_BYTES = 200
 _SEPARATOR = "\x00"
 
 
@@ -33,12 +35,14 @@ class WordTokens:
         self.closes = np.zeros(tokens[-1][1] + 1, dtype=bool)
         self.closes[[i for t, i in tokens if t.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {"": b""}
+        self.held = 0
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
 
     def _learn(self, words: list[str]) -> None:
         """Encode many words in one call, told apart by a character that none of them holds."""
+        self.held += WORD_BYTES * len(words) + 3 * sum(map(len, words))
         letters = [w for w in words if w.isalpha()] if self.closes.any() else []
         for i in range(0, len(letters), 2000):
             part = letters[i : i + 2000]
@@ -72,9 +76,9 @@ class WordTokens:
                         word, end = word[:-1], self.ends[word[-1]]
                     plain[i] = (word.lower() if word.isascii() else word), end
             if new := list({w for w, _ in plain.values() if w not in known}):
-                if len(known) > REMEMBERED:
+                if self.held > REMEMBERED_BYTES:
                     known.clear()
-                    known[""] = b""
+                    known[""], self.held = b"", 0
                     new = list({w for w, _ in plain.values()})
                 self._learn(new)
             for i, (word, end) in plain.items():
