@@ -8,6 +8,7 @@ spans blocks is counted once and in full. The scan has two levels and no task se
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from valuekit.llm.wordtokens import word_tokens
+
 BLOCK_TOKENS = 4 << 20
 SEGMENT_BLOCKS = 4096
 BLOCK_SCHEMA = "path string, block long, ends array<long>, closed boolean"
@@ -82,6 +85,32 @@ def stitch(blocks: DataFrame) -> DataFrame:
 
 
 def count_tokens(spark: SparkSession, folder: str, separator: int, dtype: str = "<u2", block_tokens: int = BLOCK_TOKENS) -> DataFrame:
-    """Document lengths of all ``*.bin`` files in a folder; an empty file has no documents. See :func:`stitch`."""
+    """Document lengths of all ``*.bin`` files in a folder; an empty file or folder has no documents. See :func:`stitch`."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.bin").load(folder).select("path", "length")
     return stitch(find_separators(files, separator, dtype, block_tokens))
+
+
+def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, separator: int, dtype: str = "<u2") -> DataFrame:
+    """Write each partition's texts to a ``*.bin`` file of token ids below a folder given as a URI.
+
+    Every text is followed by the separator; null and empty texts have no other id. Returns ``doc_id``, the file's ``name``
+    and the number of the ``document`` in it. Repeated rows are written each.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow.fs import FileSystem
+
+        encode, end = word_tokens(tokenizer_path).encode, np.array([separator], dtype=dtype).tobytes()
+        name, at = f"{uuid.uuid4().hex}.bin", 0  # an attempt that fails leaves a file that no row names
+        store, path = FileSystem.from_uri(folder)
+        store.create_dir(path, recursive=True)
+        with store.open_output_stream(f"{path}/{name}") as out:
+            for batch in batches:
+                for text in batch.column(1):
+                    out.write(np.frombuffer(encode(text.as_py() or ""), dtype="<u4").astype(dtype).tobytes() + end)
+                n = batch.num_rows
+                columns = [batch.column(0), pa.array([name] * n), pa.array(range(at, at + n), pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "name", "document"])
+                at += n
+
+    return docs.select("doc_id", "text").mapInArrow(write, "doc_id long, name string, document long")
