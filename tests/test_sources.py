@@ -155,3 +155,11 @@ def test_category_numbering_by_slices_matches_window(spark):
     plain = {(r.col_name, r.category): r.category_index for r in index_categories(df, ["a", "b"]).collect()}
     sliced = {(r.col_name, r.category): r.category_index for r in index_categories(df, ["a", "b"], window_limit=10).collect()}
     assert sliced == plain
+
+
+def test_text_after_a_closing_quote_is_kept(spark):
+    lines = ["A,B,C", '"abc" ,x,', '"ab"cd,"1, 2" ""," ""q"" "', '"a ""b"" c",,"" ']
+    rows = spark.createDataFrame([("q.csv", i + 1, x) for i, x in enumerate(lines)], "file_name string, line_no bigint, line string")
+    records, quarantine = read_csv_lines(rows)
+    got = [(r.A, r.B, r.C) for r in records.orderBy("line_no").collect()]
+    assert got == [("abc ", "x", None), ("abcd", '1, 2 ""', ' "q" '), ('a "b" c', None, " ")] and quarantine.count() == 0

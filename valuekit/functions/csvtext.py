@@ -1,7 +1,7 @@
 """Splitting CSV text lines into fields with built-in regular-expression functions.
 
 A field is either double-quoted (commas allowed inside, a doubled quote standing for one quote) or
-runs to the next comma. Nothing is trimmed. An empty unquoted field is null; ``""`` is empty text.
+runs to the next comma; text after a closing quote belongs to the field. Nothing is trimmed. An empty unquoted field is null; ``""`` is empty text.
 The quantifiers are possessive so that long fields, such as lot outlines with hundreds of vertices,
 match in linear time without deep regex recursion.
 """
@@ -15,7 +15,9 @@ from valuekit.functions.scalar import col_of
 
 # Each field is matched together with the comma before it; the line gets a leading comma, so no
 # match is ever empty and empty fields are never skipped.
-FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'
+# The text between the quotes, then whatever follows the closing quote.
+QUOTED_PATTERN = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"(.*)$'
 
 
 def raw_fields(line: Column | str) -> Column:
@@ -25,9 +27,10 @@ def raw_fields(line: Column | str) -> Column:
 
 def unquote(field: Column) -> Column:
     """A field's value: quotes removed and doubled quotes made single; empty unquoted text is null."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(quoted, inner).when(field == "", F.lit(None).cast("string")).otherwise(field)
+    quoted = field.startswith('"') & field.rlike(QUOTED_PATTERN)
+    inner = F.replace(F.regexp_extract(field, QUOTED_PATTERN, 1), F.lit('""'), F.lit('"'))
+    value = F.concat(inner, F.regexp_extract(field, QUOTED_PATTERN, 2))
+    return F.when(quoted, value).when(field == "", F.lit(None).cast("string")).otherwise(field)
 
 
 def split_fields(line: Column | str) -> Column:
