@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from valuekit.operators.joins import checked_broadcast, null_safe_join
@@ -40,6 +40,36 @@ def with_group_mean(df: DataFrame, keys: list[str], value: str, out: str) -> Dat
     return null_safe_join(df, means, keys, "left").select(*df.columns, out)
 
 
+def with_out_of_fold_mean(
+    df: DataFrame, keys: list[str], value: str, out: str, folds: int, fold_col: str = "fold", learn: Column | None = None, prior: float = 0.0
+) -> DataFrame:
+    """Attach to every row its group's mean of ``value`` over the rows that may be learned from, less those of its own fold.
+
+    ``fold_col`` numbers folds from 0; a row without a fold gets the mean over all folds. Only rows where ``learn`` holds
+    (those with a fold, unless told otherwise) are averaged, so no row's mean depends on itself or its fold. ``prior`` counts
+    as so many rows with the overall mean, which draws small groups towards it; a group without other rows gets just that
+    mean. Sums of each group and fold are added up map-side; there is one row of means for each group.
+    """
+    fold, learn = F.col(fold_col), F.col(fold_col).isNotNull() if learn is None else learn
+
+    def sums(table: DataFrame, *by: str) -> DataFrame:
+        own = [F.when(learn & (fold == i) & F.col(value).isNotNull(), F.col(value)) for i in range(folds)]
+        return table.groupBy(*by).agg(
+            F.array(*[F.coalesce(F.sum(x), F.lit(0.0)) for x in own]).alias("__s"), F.array(*[F.count(x) for x in own]).alias("__n")
+        )
+
+    def others(name: str, i: int) -> Column:
+        return sum((F.col(name)[j] for j in range(folds) if j != i), F.lit(0))
+
+    total = sums(df).select(*[F.try_divide(others("__s", i), others("__n", i)) for i in range(folds + 1)]).first()
+    means = [
+        F.coalesce(F.try_divide(others("__s", i) + prior * F.lit(total[i] or 0.0), others("__n", i) + prior), F.lit(total[i]).cast("double"))
+        for i in range(folds + 1)
+    ]
+    small = checked_broadcast(sums(df, *keys).select(*keys, F.array(*means).alias("__means")))
+    return null_safe_join(df, small, keys, "left").select(*df.columns, F.get("__means", F.coalesce(fold.cast("int"), F.lit(folds))).alias(out))
+
+
 def top_groups(
     means: DataFrame, key: str, value: str, k: int = 10, rank_col: str = "rank", extra: list[str] | None = None
 ) -> DataFrame:

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from valuekit.functions.scalar import age_plain, smoothed_ratio, vector_text
 from valuekit.models import training as T
-from valuekit.operators.groups import pivot_grid
+from valuekit.operators.groups import pivot_grid, with_out_of_fold_mean
 from valuekit.operators.joins import checked_broadcast, null_safe_join
 from valuekit.operators.metrics import median_abs_error, regression_metrics
+from valuekit.operators.outliers import fence_bounds, iqr_fences, iqr_filter
 from valuekit.operators.rows import cast_to_int, fill_defaults
-from valuekit.plans.cleaning import clean_table, engineer_features, engineered_assessments
+from valuekit.plans.cleaning import assessments, clean_table, engineer_features, engineered_assessments, prepare_for_fences
 from valuekit.plans.ingest import ingest_raw, land_feed_pages, typed_raw
 from valuekit.sources.files import csv_sink, read_csv_folder
 from valuekit.spec import DEFAULT_SPEC, AssessmentSpec
@@ -259,6 +260,33 @@ def backtest(engineered: DataFrame, spec: AssessmentSpec = SPEC) -> DataFrame:
     return regression_metrics(reduce(DataFrame.unionByName, scored), spec.label, "prediction", [year, "train_n"])
 
 
+def honest_training_rows(raw: DataFrame, ws: Workspace, spec: AssessmentSpec = SPEC) -> DataFrame:
+    """Cleaned rows with features, ``side`` and ``fold``, where test rows have shaped nothing.
+
+    Fences come from the training rows and filter both sides. A training row's group mean leaves out its own fold; a test
+    row's takes all training rows.
+    """
+    rows = ws.write_parquet(T.with_split(prepare_for_fences(raw, spec), spec), "split_for_fences")
+    bounds = fence_bounds(iqr_fences(rows.where("side = 'train'"), spec.value_cols, spec.fence_k, spec.fence_relative_error))
+    kept = ws.write_parquet(iqr_filter(rows, spec.value_cols, bounds=bounds), "split_and_cleaned")
+    kept = kept.withColumn(spec.ratio_col, smoothed_ratio(spec.value_col, spec.area_col, spec.ratio_offset))
+    kept = kept.withColumn(spec.age_col, age_plain(spec.year_col, spec.as_of_year))
+    return with_out_of_fold_mean(kept, [spec.group_col], spec.value_col, spec.group_mean_col, spec.folds)
+
+
+def train_without_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every kept row with the prediction of a linear model whose test scores are honest. The model is saved."""
+    ws = Workspace(spark)
+    rows = ws.write_parquet(honest_training_rows(assessments(spark, data_dir), ws), "honest_rows")
+    model = T.fit(rows.where("side = 'train'"), T.linear_estimator(SPEC))
+    model.write().overwrite().save(ws.path("model"))
+    columns = [SPEC.key_col, SPEC.roll_year_col, "side", "fold", SPEC.group_col, SPEC.group_mean_col, SPEC.label, "prediction"]
+    scored = ws.write_parquet(model.transform(rows).select(*columns), "honest_predictions")
+    metrics = regression_metrics(scored.where("side = 'test'"), SPEC.label, "prediction").first()
+    log.info("test rmse %s, r2 %s", metrics["rmse"], metrics["r2"])
+    return scored
+
+
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE and R² on the test rows of the linear, tree and forest models."""
     table, _ = compare_models_table(_engineered_split(spark, data_dir, Workspace(spark)))

@@ -10,8 +10,11 @@ from pyspark.sql import types as T
 
 from valuekit.operators import distributions as D
 from valuekit.operators.quantiles import value_long
-from valuekit.plans.cleaning import ENGINEER_FEATURES_SQL, engineered_assessments
-from valuekit.spec import PROFILE_COLUMNS
+from valuekit.operators.ranks import rank_correlations
+from valuekit.operators.rows import dedup_rows
+from valuekit.plans.cleaning import ENGINEER_FEATURES_SQL, assessments, engineered_assessments
+from valuekit.spec import DEFAULT_SPEC, PROFILE_COLUMNS
+from valuekit.workspace import Workspace
 
 # Categorical columns whose categories get box plots of the target.
 BOX_CATEGORIES = ("property_type", "land_use_designation", "comm_name")
@@ -137,6 +140,13 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.correlation_matrix(eng, numeric_profile_columns(eng))
 
 
+def rank_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank correlation of every pair of numeric columns of the raw assessments, which outliers do not rule."""
+    spec = DEFAULT_SPEC
+    columns = [spec.roll_year_col, *spec.value_cols, spec.year_col, *spec.area_cols]
+    return rank_correlations(dedup_rows(assessments(spark, data_dir)), columns, Workspace(spark))
+
+
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of assessed value per category of the text columns."""
     return box_stats_of(engineered_assessments(spark, data_dir))
