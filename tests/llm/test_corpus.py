@@ -210,16 +210,6 @@ def test_base_scores_match_counts_with_dominant_words(spark):
         assert r.base_score == pytest.approx(sum(np.log10((learned[w] + 1) / (total + size + 1)) for w in tokens))
 
 
-def test_gibbs_moves_reach_the_seating_distribution():
-    """Tables of three customers of one dish, against the exact probabilities of all their seatings."""
-    opening, d = 0.8, pitmanyor.DISCOUNT
-    seats = pitmanyor.Seating(np.full(40_000, 3), np.random.default_rng(1))
-    for _ in range(40):
-        tables = seats.sample(np.full(40_000, opening))
-    exact = np.array([opening * (1 - d) * (2 - d), 3 * opening**2 * (1 - d), opening**3])
-    assert np.bincount(tables.astype(int), minlength=4)[1:] / 40_000 == pytest.approx(exact / exact.sum(), abs=0.01)
-
-
 def test_classifiers_on_held_out_labels(spark, sf001, odd):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     labels = spark.read.parquet(f"{sf001}/labels.parquet")

@@ -54,8 +54,10 @@ def powers(base: int, n: int) -> np.ndarray:
     return _few_powers(base)[:n] if n <= HASH_BYTES + 1 else _new_powers(base, n)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Cut batches into slices of about SLICE_BYTES of text and at most SLICE_ROWS rows: the slice, its bytes, and n + 1 text bounds. Null is empty."""
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Cut batches into slices of about ``size`` bytes of text and at most SLICE_ROWS rows: the slice, its bytes, and n + 1 text bounds. Null is empty."""
     for batch in batches:
         texts = batch.column(column).cast(pa.large_string()).fill_null("")
         if not len(texts):
@@ -65,7 +67,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[pa.
         raw = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)
         start = 0
         while start < len(texts):
-            stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + SLICE_BYTES, side="right")) - 1)
+            stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + size, side="right")) - 1)
             stop = min(stop, start + SLICE_ROWS)
             yield batch.slice(start, stop - start), raw[bounds[start] : bounds[stop]], bounds[start : stop + 1] - bounds[start]
             start = stop
