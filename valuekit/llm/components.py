@@ -28,5 +28,7 @@ def connected_components(edges: DataFrame, work: Workspace, name: str) -> DataFr
         if after == before:
             break
         before = after
+    else:
+        raise RuntimeError("the components still changed after 64 rounds")
     stars = both.select(F.col("a").alias("node"), F.col("b").alias("root"))
     return stars.union(both.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())

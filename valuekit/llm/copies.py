@@ -2,8 +2,8 @@
 
 Texts are normalised by lower-casing A to Z. Copies are first merged within slices of the table, so a
 text that makes up a third of all rows reaches the sort as a handful of rows. Sampled splitters then
-range-partition the normalised bytes, each partition is sorted (spilling to disk as needed), and
-neighbours are compared in full. Everything runs in DataFrame expressions.
+range-partition the texts by their first characters, then a digest, so that no whole text is sampled. Each partition is
+sorted (spilling to disk as needed), and neighbours are compared in full. Everything runs in DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from valuekit.tables import read_table
 
 SLICES = 16
+PREFIX = 16
 
 EXACT_COPIES_SQL = """
 WITH digests AS (
@@ -37,6 +38,12 @@ def normalised(text: Column) -> Column:
     return F.translate(F.coalesce(text.cast("string"), F.lit("")), upper, upper.lower())
 
 
+def by_content(rows: DataFrame, norm: str) -> tuple[DataFrame, list[str]]:
+    """Rows range-partitioned by content, and the columns by which equal texts are neighbours."""
+    keys = {"__first": F.substring(norm, 1, PREFIX), "__digest": F.xxhash64(norm)}
+    return rows.withColumns(keys).repartitionByRange(*keys), [*keys, norm]
+
+
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest") -> DataFrame:
     """One row per document: its id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` of the normalised text.
 
@@ -52,10 +59,10 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         pick("doc_id").alias("best"), F.count(F.lit(1)).alias("n")
     )
     order = F.desc_nulls_last("best") if keep == "largest" else F.asc_nulls_last("best")
-    run = Window.partitionBy("norm").orderBy(order)
+    sorted_rows, content = by_content(merged, "norm")
+    run = Window.partitionBy(*content).orderBy(order)
     groups = (
-        merged.repartitionByRange("norm")
-        .select(
+        sorted_rows.select(
             F.sha2("norm", 256).alias("text_sha256"),
             F.col("best").alias("keep_id"),
             F.sum("n").over(run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("group_size"),
@@ -90,7 +97,8 @@ def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return table.withColumn("__place", place).where("__place = 1").drop("__place")
 
     thinned = best(rows, "__norm", "__slice").drop("__slice")
-    return best(thinned.repartitionByRange("__norm"), "__norm").drop("__norm")
+    sorted_rows, content = by_content(thinned, "__norm")
+    return best(sorted_rows, *content).drop(*content)
 
 
 def exact_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
