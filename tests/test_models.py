@@ -137,3 +137,23 @@ def test_random_split_share(spark):
     df = spark.range(20000).selectExpr("id AS k", "2024 AS yr")
     n_train = T.random_split(df).filter("side = 'train'").count()
     assert abs(n_train - 0.8 * 20000) <= 4 * np.sqrt(0.16 * 20000)
+
+
+def test_the_lowest_cross_validated_error_is_chosen(spark):
+    from pyspark.ml.tuning import ParamGridBuilder
+
+    from valuekit.plans.modeling import load_model, tune_regressors
+    from valuekit.workspace import Workspace
+
+    split = T.with_split(data(spark)[0], SPEC)
+    lr, tree = T.linear_estimator(SPEC), T.tree_estimator(SPEC)
+    grids = {
+        "Tree": (tree, ParamGridBuilder().addGrid(tree.maxDepth, [1, 4]).build()),
+        "Linear": (lr, ParamGridBuilder().addGrid(lr.regParam, [5.0, 0.0]).build()),
+    }
+    work = Workspace(spark)
+    got = {r.model: r for r in tune_regressors(split, grids, work, SPEC).collect()}
+    assert (got["Linear"].settings, got["Tree"].settings) == ("regParam=0.0", "maxDepth=4")
+    assert got["Linear"].chosen and not got["Tree"].chosen and got["Linear"].cv_rmse < got["Tree"].cv_rmse
+    scored = load_model(work.path("best_model")).transform(split.where("side = 'test'"))
+    assert scored.select(F.sqrt(F.avg((F.col("y") - F.col("prediction")) ** 2))).first()[0] == pytest.approx(got["Linear"].rmse)

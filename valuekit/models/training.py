@@ -17,7 +17,7 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -154,6 +154,16 @@ def predictions_with_text(model: PipelineModel, rows: DataFrame, spec: Assessmen
     )
 
 
+def usual_grids(spec: AssessmentSpec = DEFAULT_SPEC) -> dict:
+    """The linear, tree and forest regressors with the settings that are tried for each."""
+    lr, tree, forest = linear_estimator(spec), tree_estimator(spec), forest_estimator(spec)
+    return {
+        "LinearRegression": (lr, linear_grid(lr)),
+        "DecisionTree": (tree, ParamGridBuilder().addGrid(tree.maxDepth, [5, 3]).build()),
+        "RandomForest": (forest, ParamGridBuilder().addGrid(forest.maxDepth, [10, 5]).build()),
+    }
+
+
 @dataclass
 class CrossValidation:
     results: DataFrame
@@ -162,17 +172,12 @@ class CrossValidation:
     best_l1: float
 
 
-def cross_validate_linear(
-    train: DataFrame, spec: AssessmentSpec = DEFAULT_SPEC, parallelism: int = 9
-) -> CrossValidation:
-    """Mean fold RMSE of the linear model at each grid point, folds taken from the ``fold`` column.
+def tune(train: DataFrame, estimator, grid: list, spec: AssessmentSpec = DEFAULT_SPEC, parallelism: int = 9) -> CrossValidatorModel:
+    """Fit every setting of ``grid`` on all folds but one at a time; folds are taken from the ``fold`` column.
 
-    Fits run ``parallelism`` at a time; the best grid point (lowest RMSE, ties to the smaller
-    regularisation, then the smaller mix) is refitted on all training rows.
+    Fits run ``parallelism`` at a time. The setting with the lowest mean RMSE is refitted on all training rows.
     """
-    lr = linear_estimator(spec)
-    grid = ParamGridBuilder().addGrid(lr.regParam, list(REG_PARAMS)).addGrid(lr.elasticNetParam, list(ELASTIC_NET_PARAMS)).build()
-    rows = training_layout(train, spec).persist()
+    rows = training_layout(train.select(*spec.features, spec.label, spec.key_col, spec.roll_year_col, "fold"), spec).persist()
     try:
         check_model_input(rows, spec)
         counts = {r["fold"]: r["count"] for r in rows.groupBy("fold").count().collect()}
@@ -180,7 +185,7 @@ def cross_validate_linear(
         if empty:
             raise ValueError(f"cross-validation folds without rows: {empty}")
         cv = CrossValidator(
-            estimator=Pipeline(stages=[assembler(spec), lr]),
+            estimator=Pipeline(stages=[assembler(spec), estimator]),
             estimatorParamMaps=grid,
             evaluator=RegressionEvaluator(labelCol=spec.label, predictionCol="prediction", metricName="rmse"),
             numFolds=spec.folds,
@@ -188,9 +193,22 @@ def cross_validate_linear(
             parallelism=parallelism,
             seed=spec.split_seed,
         )
-        cv_model = cv.fit(rows)
+        return cv.fit(rows)
     finally:
         rows.unpersist()
+
+
+def linear_grid(lr: LinearRegression) -> list:
+    return ParamGridBuilder().addGrid(lr.regParam, list(REG_PARAMS)).addGrid(lr.elasticNetParam, list(ELASTIC_NET_PARAMS)).build()
+
+
+def cross_validate_linear(
+    train: DataFrame, spec: AssessmentSpec = DEFAULT_SPEC, parallelism: int = 9
+) -> CrossValidation:
+    """Mean fold RMSE of the linear model at each grid point; the best one (the first, where equal) is refitted. See :func:`tune`."""
+    lr = linear_estimator(spec)
+    grid = linear_grid(lr)
+    cv_model = tune(train, lr, grid, spec, parallelism)
     results = []
     for pm, metric in zip(grid, cv_model.avgMetrics):
         results.append((float(pm[lr.regParam]), float(pm[lr.elasticNetParam]), float(metric)))

@@ -316,6 +316,32 @@ def cross_validate_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     return cv.results
 
 
+def tune_regressors(split: DataFrame, grids: dict, ws: Workspace, spec: AssessmentSpec = SPEC) -> DataFrame:
+    """The best setting of each regressor by cross-validation, its errors on the test rows, and which one is ``chosen``.
+
+    Only cross-validation decides. The chosen model, refitted on all training rows, and the table are written to ``ws``.
+    """
+    train, test = split.where("side = 'train'"), split.where("side = 'test'")
+    tuned, scored = {}, []
+    for name, (estimator, grid) in grids.items():
+        found = T.tune(train, estimator, grid, spec)
+        score, best = min((float(x), i) for i, x in enumerate(found.avgMetrics))
+        tuned[name] = score, ", ".join(f"{p.name}={v}" for p, v in grid[best].items()), found.bestModel
+        scored.append(found.bestModel.transform(test).select(F.lit(name).alias("model"), spec.label, "prediction"))
+    winner = min(tuned, key=lambda name: (tuned[name][0], name))
+    tuned[winner][2].write().overwrite().save(ws.path("best_model"))
+    rows = [(name, settings, score, name == winner) for name, (score, settings, _) in tuned.items()]
+    table = split.sparkSession.createDataFrame(rows, "model string, settings string, cv_rmse double, chosen boolean")
+    errors = regression_metrics(reduce(DataFrame.unionByName, scored), spec.label, "prediction", ["model"])
+    return ws.write_parquet(table.join(errors, "model", "left").select("model", "settings", "cv_rmse", "rmse", "r2", "chosen"), "tuned_models")
+
+
+def tune_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear, tree and forest models, each tuned by cross-validation and tested; the best one is saved."""
+    ws = Workspace(spark)
+    return tune_regressors(_engineered_split(spark, data_dir, ws), T.usual_grids(SPEC), ws)
+
+
 def _refit_predictions(spark: SparkSession, data_dir: str, ws: Workspace) -> DataFrame:
     cv, split = _cross_validation(spark, data_dir, ws)
     cv.model.write().overwrite().save(ws.path("tuned_model"))
