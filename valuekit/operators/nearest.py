@@ -17,7 +17,7 @@ from valuekit.operators.joins import checked_broadcast
 from valuekit.workspace import Workspace
 
 #: Rows that a block should hold.
-BLOCK_ROWS = 1000
+BLOCK_ROWS = 250
 #: Most cuts along one axis, less one; blocks grow beyond its square times BLOCK_ROWS rows a group.
 MOST_CUTS = 1000
 #: Distances held at once by a task.
@@ -89,8 +89,11 @@ def nearest_rows(points: DataFrame, groups: list[str], k: int = 10, block_rows:
 
     keys = [*block, "x", "y"]
     schema = ", ".join(f"`{c}` {kind}" for c, kind in blocks.select(*keys).dtypes) + f", reach double, near {NEAR}"
+    # Few bytes but much work: a stated number of partitions keeps small blocks from being put into one task.
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread_blocks = blocks.repartition(tasks, *block)
     own = work.write_parquet(
-        blocks.groupBy(*block).applyInArrow(lambda rows: _search_own(rows, keys, k + 1), schema), "nearest_in_own_block"
+        spread_blocks.groupBy(*block).applyInArrow(lambda rows: _search_own(rows, keys, k + 1), schema), "nearest_in_own_block"
     )
     # A little wider than the distance, so that rounding hides no row on the circle.
     wide = {axis: F.col("reach") * (1 + 1e-9) + F.abs(axis) * 1e-12 for axis in "xy"}
@@ -102,7 +105,7 @@ def nearest_rows(points: DataFrame, groups: list[str], k: int = 10, block_rows:
     spread = spread.join(strips, groups).withColumn("strip", reached("x_cuts", "x")).drop("x_cuts")
     spread = spread.join(slices, [*groups, "strip"]).withColumn("slice", reached("y_cuts", "y"))
     sent = spread.where("strip <> own_strip OR slice <> own_slice").select(*keys)
-    other = sent.groupBy(*block).cogroup(blocks.groupBy(*block)).applyInArrow(
+    other = sent.repartition(tasks, *block).groupBy(*block).cogroup(spread_blocks.groupBy(*block)).applyInArrow(
         lambda places, rows: _search(places, rows, keys, k + 1), schema
     )
 
