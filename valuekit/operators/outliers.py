@@ -30,8 +30,12 @@ def iqr_fences(
     df: DataFrame, cols: list[str] | tuple[str, ...], k: float = 1.5, relative_error: float = 0.0
 ) -> DataFrame:
     """``(col_name, q1, q3, lo, hi)`` with ``lo = q1 - k·(q3 - q1)`` and ``hi = q3 + k·(q3 - q1)``."""
-    q = column_quantiles(df, cols, (0.25, 0.75), relative_error)
-    wide = q.groupBy("col_name").agg(
+    return fences_of_quartiles(column_quantiles(df, cols, (0.25, 0.75), relative_error), k)
+
+
+def fences_of_quartiles(quartiles: DataFrame, k: float = 1.5) -> DataFrame:
+    """Fences as :func:`iqr_fences` gives them, from ``(col_name, prob, value)`` rows of both quartiles."""
+    wide = quartiles.groupBy("col_name").agg(
         F.max(F.when(F.col("prob") == 0.25, F.col("value"))).alias("q1"),
         F.max(F.when(F.col("prob") == 0.75, F.col("value"))).alias("q3"),
     )
