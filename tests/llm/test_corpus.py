@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -183,6 +184,33 @@ def test_fingerprints_add_up(spark, odd):
     assert fingerprints.compare_with_edits(odd.limit(0)).count() == 0
 
 
+def test_edits_match_plain_python(spark):
+    """Uneven ids and rows without one; likeness is near the share of word pairs that two texts have in common."""
+    draw = random.Random(8)
+    words = [f"w{i}" for i in range(3000)]
+    rows = [(i if i else 10**17, " ".join(draw.choices(words, k=draw.randrange(150, 600)))) for i in range(150)]
+    rows += [(500, ""), (501, None), (502, "é😀x"), (503, "ab")]
+    got = fingerprints.compare_with_edits(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    ordered = sorted(((i, t or "") for i, t in rows), reverse=True)
+    want = {i: (text, ordered[(at + 1) % len(ordered)][1]) for at, (i, text) in enumerate(ordered)}
+
+    def shared(a: str, b: str) -> float:
+        x, y = (Counter(zip(t.split(), t.split()[1:])) for t in (a, b))
+        return 2 * sum((x & y).values()) / max(1, sum(x.values()) + sum(y.values()))
+
+    off = []
+    assert len(got) == len(rows)
+    for r in got:
+        text, following = want[r.doc_id]
+        third = len(text) // 3
+        edited = text[: len(text) - third] + following[:third]
+        assert (r.n_chars, r.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        assert (r.fingerprint == r.edited_fingerprint) == (text == edited)
+        if len(text) > 100 < len(following):
+            off += [abs(r.near_edited - shared(text, edited)), abs(r.near_next - shared(text, following))]
+    assert np.mean(off) < 0.08 and max(off) < 0.4
+
+
 def test_language_model_counts_and_gain(spark, odd):
     scored = pitmanyor.score_texts(odd.withColumn("held", F.col("doc_id") == 9).fillna({"held": False}), "held").collect()
     assert len(scored) == len(ODD) and all(r.score <= 0 and np.isfinite(r.score) for r in scored)

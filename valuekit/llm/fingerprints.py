@@ -15,8 +15,8 @@ from valuekit.tables import read_table
 
 IDENTITY_LANES = 4
 IDENTITY_BITS = 40
-#: Each counting lane holds two counters, for bits k and k + 31 of the word pairs' hashes.
-COUNTING_LANES = 31
+#: Each counting lane holds two counters, for bits k and k + 31 of the word pairs' hashes; each further 31 lanes hash once more.
+COUNTING_LANES = 62
 COUNTER_BITS = 31
 SPACE = "[ \t-\r]+"
 
@@ -39,7 +39,11 @@ def fingerprints(texts: DataFrame, keys: list[str], text_col: str = "text") -> D
         for k in range(IDENTITY_LANES)
     ]
     bits = F.lit(1 | 1 << COUNTER_BITS)
-    lanes += [F.count(F.lit(1))] + [F.sum(F.shiftright("__h", k).bitwiseAND(bits)) for k in range(COUNTING_LANES)]
+    hashed = [f"__h{j}" if j else "__h" for j in range(-(-COUNTING_LANES // COUNTER_BITS))]
+    for before, after in zip(hashed, hashed[1:]):
+        elements = elements.withColumn(after, F.xxhash64(before))
+    counters = [F.shiftright(hashed[k // COUNTER_BITS], k % COUNTER_BITS) for k in range(COUNTING_LANES)]
+    lanes += [F.count(F.lit(1))] + [F.sum(counter.bitwiseAND(bits)) for counter in counters]
     names = [f"__lane_{k}" for k in range(len(lanes))]
     summed = elements.groupBy(*keys).agg(*[lane.alias(name) for lane, name in zip(lanes, names, strict=True)])
     kept = [F.col(c).bitwiseAND(F.lit(low)) if k < IDENTITY_LANES else F.col(c) for k, c in enumerate(names)]
@@ -91,21 +95,22 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     last comes the first. They are sorted within ranges of ids, and each range also gets the first row of the next.
     Returns ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next``.
     """
-    spark = docs.sparkSession
-    ranges = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    ends = rows.agg(F.min("doc_id").cast("double").alias("low"), F.max("doc_id").cast("double").alias("high")).first()
-    low, high = ends["low"] or 0.0, ends["high"] or 0.0
-    place = F.floor((F.lit(high) - F.col("doc_id").cast("double")) / (high - low + 1) * ranges)
-    place = F.coalesce(place, F.lit(ranges)).cast("int")
+    # Ranges hold about as many ids each, however the ids are spread; rows without an id are dealt by hash.
+    cuts = rows.agg(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)], 10 * ranges)).first()[0] or []
+    above = F.size(F.filter(F.lit(sorted(set(cuts))).cast("array<bigint>"), lambda cut: cut >= F.col("doc_id")))
+    unnamed = F.shiftright(F.xxhash64("text"), 54).cast("int") + 512
+    place = F.when(F.col("doc_id").isNull(), unnamed).otherwise(above - len(cuts) - 1)
     order = F.struct(F.col("doc_id").isNull().alias("x"), F.bitwise_not("doc_id").alias("y"), F.xxhash64("text").alias("z"))
     ranged = rows.select(place.alias("range"), F.lit(False).alias("next_range"), order.alias("order"), "doc_id", "text")
 
-    # At most one row for each range: the first of the next range, or of all.
-    firsts = ranged.groupBy("range").agg(F.min_by(F.struct("order", "doc_id", "text"), "order").alias("first"))
+    # At most one row for each range: the first of the next range, or of all. Ranges are put in order without their texts.
     along = Window.orderBy("range")
-    before = F.coalesce(F.lag("range").over(along), F.max("range").over(along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-    borrowed = firsts.select(before.alias("range"), F.lit(True).alias("next_range"), "first.*")
+    last = F.max("range").over(along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    before = ranged.select("range").distinct().withColumn("before", F.coalesce(F.lag("range").over(along), last))
+    firsts = ranged.groupBy("range").agg(F.min_by(F.struct("order", "doc_id", "text"), "order").alias("first"))
+    borrowed = firsts.join(F.broadcast(before), "range").select(F.col("before").alias("range"), F.lit(True).alias("next_range"), "first.*")
 
     inside = Window.partitionBy("range").orderBy("next_range", "order")
     n = F.length("text")
