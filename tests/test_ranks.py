@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from valuekit.operators.groups import with_out_of_fold_mean
-from valuekit.operators.ranks import rank_correlations
+from valuekit.operators.ranks import join_ranks, rank_correlations
 from valuekit.workspace import Workspace
 
 
@@ -37,6 +37,18 @@ def test_rank_correlations_match_numpy(spark):
     assert {r.n for r in rank_correlations(df.limit(0), ["a", "b"], Workspace(spark)).collect()} == {0}
 
 
+def test_rows_with_a_common_value_do_not_meet_in_one_task(spark):
+    rows = spark.range(0, 8000, 1, 8).select(F.col("id").alias("row"), F.lit(0).alias("col"), F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(5).cast("double").alias("value"))
+    placed = rows.groupBy("col", "value").agg(F.array(F.min("row").cast("double")).alias("ranks"), (F.count("*") > 8).alias("common"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sizes = [r["count"] for r in join_ranks(rows, placed).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sum(sizes) == 8000 and max(sizes) <= 1000
+
+
 @pytest.mark.parametrize("prior", [0.0, 5.0])
 def test_no_mean_depends_on_its_own_fold(spark, prior):
     draw = np.random.default_rng(4)

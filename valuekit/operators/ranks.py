@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 from valuekit.functions.scalar import is_finite
 from valuekit.workspace import Workspace
 
+#: A value held by more than one in so many of its column's rows is common; its ranks are sent to all tasks.
+COMMON_SHARE = 1000
+#: Rows whose ranks meet in one task.
+TASK_ROWS = 100_000
+
 
 def counts_before(counted: DataFrame, group: str, value: str, counts: list[str], work: Workspace) -> DataFrame:
     """Add ``before_<c>``, the sum of each count over all smaller values of the group, and ``all_<c>``, its sum over the group.
@@ -34,6 +39,17 @@ def counts_before(counted: DataFrame, group: str, value: str, counts: list[str],
     return own.join(begins, [group, "slice"]).withColumns(added).drop("slice", *[f"begin_{c}" for c in counts])
 
 
+def join_ranks(long: DataFrame, placed: DataFrame) -> DataFrame:
+    """Add the ``ranks`` of each row's ``col`` and ``value``.
+
+    Rows with a common value stay where they are, however many there are: a column has fewer than COMMON_SHARE such
+    values. Only the others are shuffled by value. ``placed`` has ``col, value, ranks`` and whether each value is ``common``.
+    """
+    often = F.broadcast(placed.where("common").drop("common"))
+    rest = long.join(often, ["col", "value"], "left_anti").join(placed.where("NOT common").drop("common"), ["col", "value"])
+    return long.join(often, ["col", "value"]).unionByName(rest)
+
+
 def rank_correlations(df: DataFrame, cols: list[str] | tuple[str, ...], work: Workspace) -> DataFrame:
     """``(col_a, col_b, n, r)`` for every ordered pair of columns, the diagonal included.
 
@@ -51,8 +67,12 @@ def rank_correlations(df: DataFrame, cols: list[str] | tuple[str, ...], work: Wo
     placed = counts_before(counted, "col", "value", names, work)
     # The rank of a value among the rows that also have column j, less the mean rank there.
     ranks = [(F.col(f"before_n{j}") + (F.col(f"n{j}") - F.col(f"all_n{j}")) / 2.0) for j in k]
-    ranked = long.select("row", "col", "value").join(placed.select("col", "value", F.array(*ranks).alias("ranks")), ["col", "value"])
-    wide = ranked.groupBy("row").agg(*[F.max(F.when(F.col("col") == i, F.col("ranks"))).alias(f"r{i}") for i in k])
+    own, whole = (F.get(F.array(*[f"{c}{name}" for name in names]), F.col("col")) for c in ("", "all_"))
+    placed = placed.select("col", "value", F.array(*ranks).alias("ranks"), (own * COMMON_SHARE > whole).alias("common"))
+    ranked = join_ranks(long.select("row", "col", "value"), work.write_parquet(placed, "ranks"))
+    # Ranks take few bytes when compressed, but much memory: a stated number of partitions is not merged into fewer.
+    tasks = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows.count() // TASK_ROWS))
+    wide = ranked.select("row", "col", "ranks").repartition(tasks, "row").groupBy("row").agg(*[F.max(F.when(F.col("col") == i, F.col("ranks"))).alias(f"r{i}") for i in k])
     pairs = [F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(f"r{i}")[j].alias("x"), F.col(f"r{j}")[i].alias("y")) for i in k for j in k if i <= j]
     both = wide.select(F.explode(F.array(*pairs)).alias("p")).select("p.*").where("x IS NOT NULL AND y IS NOT NULL")
     sums = both.groupBy("i", "j").agg(
