@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from valuekit.operators.nearest import nearest_rows
+from valuekit.operators.nearest import MOST_CUTS, _place, nearest_rows
 from valuekit.plans.surroundings import outline_centre
 
 
@@ -29,6 +29,14 @@ def test_nearest_rows_match_all_pairs(spark):
         nearest_rows(points, ["kind"], k=0)
 
 
+@pytest.mark.parametrize("n", [0, 1, 6, MOST_CUTS - 1])
+def test_places_between_cuts(spark, n):
+    cuts = [float(i // 2) for i in range(n)]
+    values = [-np.inf, -1.0, 0.0, 0.5, 1.0, n / 4, n / 2, np.inf]
+    table = spark.createDataFrame([(cuts, float(v)) for v in values], "cuts array<double>, v double")
+    assert [r[0] for r in table.select(_place("cuts", table.v)).collect()] == np.searchsorted(cuts, values, side="right").tolist()
+
+
 def test_centre_of_outlines(spark):
     texts = ["MULTIPOLYGON (((0 1, 4 1, 4 -3.5, 0 1)), ((-2 0, 1E1 0)))", "MULTIPOLYGON EMPTY", "", None]
     table = spark.createDataFrame([(t,) for t in texts], "outline string")

@@ -18,6 +18,8 @@ from valuekit.workspace import Workspace
 
 #: Rows that a block should hold.
 BLOCK_ROWS = 250
+#: Neighbouring blocks of a strip that are searched in one call, because each call costs as much as several blocks.
+CALL_BLOCKS = 32
 #: Most cuts along one axis, less one; blocks grow beyond its square times BLOCK_ROWS rows a group.
 MOST_CUTS = 1000
 #: Distances held at once by a task.
@@ -26,27 +28,39 @@ NEAR = "array<struct<distance: double, id: bigint, value: double>>"
 
 
 def _search(places: pa.Table, rows: pa.Table, keys: list[str], count: int) -> pa.Table:
-    """``near`` of each place: the ``count`` nearest of ``rows``, ties to the smaller id; ``reach`` is the last one's distance."""
-    rows = rows.sort_by("id")
-    x, y = rows["x"].to_numpy(), rows["y"].to_numpy()
-    px, py = places["x"].to_numpy(), places["y"].to_numpy()
-    each = min(count, len(x))
-    chosen, far = [np.empty((0, each), np.int64)], [np.empty((0, each))]
-    step = max(1, DISTANCES // max(1, len(x)))
-    for at in range(0, len(px) if each else 0, step):
-        apart = np.sqrt((px[at : at + step, None] - x) ** 2 + (py[at : at + step, None] - y) ** 2)
-        best = np.argsort(apart, axis=1, kind="stable")[:, :each]
-        chosen.append(best)
-        far.append(np.take_along_axis(apart, best, 1))
-    picks, apart = np.concatenate(chosen), np.concatenate(far)
-    places = places.slice(0, len(picks))
-    found = rows.take(pa.array(picks.ravel()))
+    """``near`` of each place: the ``count`` nearest of the ``rows`` in its slice, ties to the smaller id; ``reach`` is the last one's distance.
+
+    Places in a slice without rows are left out.
+    """
+    places, rows = places.sort_by("slice"), rows.sort_by([("slice", "ascending"), ("id", "ascending")])
+    (px, py), (x, y) = ([table[c].to_numpy() for c in "xy"] for table in (places, rows))
+    searched, held = places["slice"].to_numpy(), rows["slice"].to_numpy()
+    slices = np.unique(searched)
+    bounds = np.stack([np.searchsorted(table, slices, side=side) for table in (searched, held) for side in ("left", "right")], axis=1).tolist()
+    which, chosen, far = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
+    sizes, reach = [np.zeros(1, np.int64)], [np.empty(0)]
+    for start, end, first, last in bounds:
+        each = min(count, last - first)
+        step = max(1, DISTANCES // max(1, last - first))
+        for at in range(start, end if each else start, step):
+            to = min(at + step, end)
+            apart = np.sqrt((px[at:to, None] - x[first:last]) ** 2 + (py[at:to, None] - y[first:last]) ** 2)
+            # Sort only those as near as the last one wanted, equal distances included. They come in order of their ids.
+            place, row = np.nonzero(apart <= np.partition(apart, each - 1, axis=1)[:, each - 1 : each])
+            near = apart[place, row]
+            order = np.lexsort((near, place))[np.searchsorted(place, np.arange(to - at))[:, None] + np.arange(each)]
+            which.append(np.arange(at, to))
+            chosen.append(first + row[order].ravel())
+            far.append(near[order].ravel())
+            sizes.append(np.full(to - at, each))
+            reach.append(near[order[:, -1]] if each == count else np.full(to - at, np.inf))
+    found = rows.select(["id", "value"]).take(pa.array(np.concatenate(chosen)))
     near = pa.StructArray.from_arrays(
-        [pa.array(apart.ravel()), found["id"].combine_chunks(), found["value"].combine_chunks()], ["distance", "id", "value"]
+        [pa.array(np.concatenate(far)), found["id"].combine_chunks(), found["value"].combine_chunks()], ["distance", "id", "value"]
     )
-    reach = apart[:, -1] if each == count else np.full(len(picks), np.inf)
-    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(picks) + 1, dtype=np.int32) * each), near)
-    return places.select(keys).append_column("reach", pa.array(reach)).append_column("near", lists)
+    lists = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), near)
+    places = places.select(keys).take(pa.array(np.concatenate(which)))
+    return places.append_column("reach", pa.array(np.concatenate(reach))).append_column("near", lists)
 
 
 def _search_own(rows: pa.Table, keys: list[str], count: int) -> pa.Table:
@@ -65,7 +79,9 @@ def _cuts(rows: DataFrame, keys: list[str], axis: str, parts: Column) -> DataFra
 
 
 def _place(cuts: str, value: Column) -> Column:
-    return F.size(F.filter(cuts, lambda cut: cut <= value))
+    """How many of the ordered ``cuts`` are no greater than ``value``, found by halving."""
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(MOST_CUTS.bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(cuts, at + step - 1) <= value, at + step).otherwise(at))
 
 
 def nearest_rows(points: DataFrame, groups: list[str], k: int = 10, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -87,13 +103,13 @@ def nearest_rows(points: DataFrame, groups: list[str], k: int = 10, block_rows:
     dealt = in_strips.join(slices, [*groups, "strip"]).withColumn("slice", _place("y_cuts", F.col("y"))).drop("y_cuts")
     blocks = work.write_parquet(dealt, "nearest_rows_in_blocks")
 
-    keys = [*block, "x", "y"]
+    keys, call = [*block, "x", "y"], [*groups, "strip", "call"]
     schema = ", ".join(f"`{c}` {kind}" for c, kind in blocks.select(*keys).dtypes) + f", reach double, near {NEAR}"
     # Few bytes but much work: a stated number of partitions keeps small blocks from being put into one task.
     tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread_blocks = blocks.repartition(tasks, *block)
+    by_call = lambda table: table.withColumn("call", F.floor(F.col("slice") / CALL_BLOCKS)).repartition(tasks, *call).groupBy(*call)
     own = work.write_parquet(
-        spread_blocks.groupBy(*block).applyInArrow(lambda rows: _search_own(rows, keys, k + 1), schema), "nearest_in_own_block"
+        by_call(blocks).applyInArrow(lambda rows: _search_own(rows, keys, k + 1), schema), "nearest_in_own_block"
     )
     # A little wider than the distance, so that rounding hides no row on the circle.
     wide = {axis: F.col("reach") * (1 + 1e-9) + F.abs(axis) * 1e-12 for axis in "xy"}
@@ -105,7 +121,7 @@ def nearest_rows(points: DataFrame, groups: list[str], k: int = 10, block_rows:
     spread = spread.join(strips, groups).withColumn("strip", reached("x_cuts", "x")).drop("x_cuts")
     spread = spread.join(slices, [*groups, "strip"]).withColumn("slice", reached("y_cuts", "y"))
     sent = spread.where("strip <> own_strip OR slice <> own_slice").select(*keys)
-    other = sent.repartition(tasks, *block).groupBy(*block).cogroup(spread_blocks.groupBy(*block)).applyInArrow(
+    other = by_call(sent).cogroup(by_call(blocks)).applyInArrow(
         lambda places, rows: _search(places, rows, keys, k + 1), schema
     )
 
