@@ -105,6 +105,20 @@ def test_comparison_takes_any_regressors(spark):
         modeling.compare_regressors(split, {})
 
 
+def test_compared_regressors_share_their_training_rows(spark, monkeypatch):
+    """Rows are laid out once for all of them, and each model is the one that it would be alone."""
+    split = T.with_split(engineered(spark))
+    regressors = {"linear": T.linear_estimator(), "tree": T.tree_estimator(), "boosted": T.boosted_estimator(trees=3)}
+    alone = {name: T.fit(split.where("side = 'train'"), est) for name, est in regressors.items()}
+    laid_out, layout = [], T.training_layout
+    monkeypatch.setattr(T, "training_layout", lambda *a: laid_out.append(a) or layout(*a))
+    models = modeling.compare_regressors(split, regressors)[1]
+    assert len(laid_out) == 1 and list(models) == list(regressors)
+    for name, model in models.items():
+        want, got = ([r.prediction for r in m.transform(split).select("prediction").collect()] for m in (alone[name], model))
+        assert got == want
+
+
 def test_flat_columns_may_remove_nothing(spark):
     farm = roll(spark, *((i, 2024, "A", 100.0 + i) for i in range(9))).withColumn("fl_assessed_value", F.expr("if(roll_number = 3, 50D, null)"))
     assert clean_table(farm).count() == 8

@@ -10,8 +10,11 @@ The linear model with five features is solved from one pass of sufficient statis
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -122,14 +125,25 @@ def boosted_estimator(
 
 
 def fit(train: DataFrame, estimator, spec: AssessmentSpec = DEFAULT_SPEC) -> PipelineModel:
-    """Fit assembler and estimator as one pipeline on cached, deterministically laid out rows.
+    """Fit assembler and estimator as one pipeline. See :func:`fit_all`."""
+    return fit_all(train, {"model": estimator}, spec)["model"]
 
-    Rows with a missing or non-finite feature or label stop the fit with their count.
+
+def fit_all(
+    train: DataFrame, estimators: dict, spec: AssessmentSpec = DEFAULT_SPEC, parallelism: int = 4
+) -> dict[str, PipelineModel]:
+    """Fit assembler and each named estimator as a pipeline on the same cached, deterministically laid out rows.
+
+    Fits run ``parallelism`` at a time, so that small steps of one leave no cores idle. Rows with a missing or
+    non-finite feature or label stop all of them with their count.
     """
     rows = training_layout(train, spec).persist()
     try:
         check_model_input(rows, spec)
-        return Pipeline(stages=[assembler(spec), estimator]).fit(rows)
+        inherit = inheritable_thread_target(rows.sparkSession)
+        fits = [inherit(partial(Pipeline(stages=[assembler(spec), est]).fit, rows)) for est in estimators.values()]
+        with ThreadPoolExecutor(parallelism) as pool:
+            return dict(zip(estimators, pool.map(lambda run: run(), fits), strict=True))
     finally:
         rows.unpersist()
 

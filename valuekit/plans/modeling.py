@@ -210,7 +210,7 @@ def compare_regressors(
         raise ValueError("no regressors to compare")
     train = split.filter(F.col("side") == "train")
     test = split.filter(F.col("side") == "test")
-    models = {name: T.fit(train, est, spec) for name, est in regressors.items()}
+    models = T.fit_all(train, regressors, spec)
     scored = [m.transform(test).select(F.lit(name).alias("model"), *by, spec.label, "prediction") for name, m in models.items()]
     return regression_metrics(reduce(DataFrame.unionByName, scored), spec.label, "prediction", ["model", *by]), models
 
