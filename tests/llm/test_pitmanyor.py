@@ -127,3 +127,14 @@ def test_context_helps_on_texts_not_seen(spark):
     full, base = got.where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert full > base / 3
     assert pitmanyor.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held boolean").limit(0), "held").count() == 0
+
+
+def test_rarer_words_have_restaurants_of_their_own(spark):
+    """Each of many rare words is followed by one word of its own; scores do not depend on which words count as frequent."""
+    draw, rows = random.Random(7), []
+    for i in range(400):
+        pairs = [draw.choice([f"a{k} b{k}", f"c{k % 9} the"]) for k in (draw.randrange(6000) for _ in range(30))]
+        rows.append((i, " ".join(pairs), i % 5 == 0))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held boolean")
+    few, all_words = ([r.score for r in pitmanyor.score_texts(docs, "held", most_frequent=n).orderBy("doc_id").collect()] for n in (11, pitmanyor.OWN))
+    assert np.abs(np.array(few) - all_words).max() < 0.01 * np.abs(all_words).mean()
