conflicting_assessments: move only rows that share their key

Symptom: The query wrote 688 MB of shuffle for 0.09 GB of input, though few properties have more than one row a year.
Evidence: Every row was shuffled twice, once to drop repeats and once by key, each time with a 64-character digest for every text column, and the second time with a minimum and a maximum of every column.
Fix: Rows are first counted by key, which reads two columns. Only rows whose key occurs more than once go on. The keys are broadcast up to 100,000 of them and joined by shuffle beyond that. Texts under 64 bytes are kept as they are instead of being replaced by a longer digest.
Effect: at 1 GB of input CPU 522 -> 194 s, shuffle 6.91 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.98 GB, longest task 18 -> 3 s, peak JVM execution memory of a task 436 -> 101 MB; at 6 GB of input CPU 1809 -> 809 s, shuffle 41.48 -> 10.95 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 5.88 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 570 -> 177 MB; with hot keys, at 1 GB of input CPU 456 -> 263 s, shuffle 6.74 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.98 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 436 -> 101 MB.

@@ -50,11 +50,14 @@ FROM s
 def conflicting_rows(table: DataFrame, keys: list[str], value_col: str) -> DataFrame:
     """One row for each key that several different rows share: ``versions``, the ``differing`` columns, lowest and highest value.
 
-    A null equals a null only. Long texts are compared by digest, so they do not move. Rows are reduced within tasks
-    first, however many share a key.
+    A null equals a null only. Rows that share their key with no other row are left out before any wide row moves. Long
+    texts are compared by digest, so they do not move. Rows are reduced within tasks first, however many share a key.
     """
+    shared = table.groupBy(*keys).count().where("count > 1").select(*keys)
     texts = [c for c, kind in table.dtypes if kind == "string" and c not in keys]
-    rows = dedup_rows(table.withColumns({c: F.sha2(c, 256) for c in texts}))
+    # A digest has 64 characters, so it never equals a text that is kept as it is.
+    narrow = table.withColumns({c: F.when(F.octet_length(c) < 64, F.col(c)).otherwise(F.sha2(c, 256)) for c in texts})
+    rows = dedup_rows(null_safe_join(narrow, checked_broadcast(shared), keys, "left_semi"))
     others = [c for c in table.columns if c not in keys]
     differs = {c: (F.min(c) != F.max(c)) | ((F.count(c) > 0) & (F.count(c) < F.count(F.lit(1)))) for c in others}
     names = F.concat_ws(",", *[F.when(test, F.lit(c)) for c, test in differs.items()])
