@@ -1,9 +1,9 @@
 """The nearest other rows of every row in the plane, without comparing all pairs.
 
-Rows are dealt into blocks of similar size: strips along x, cut again along y, at approximate quantiles. A block is
-searched for its own rows first. That tells how far the nearest can be, and a row goes only to those other blocks
-that its circle reaches. Of rows at one place only the first few can be near any other, so a place with very many
-rows counts as one.
+Rows are dealt into strips along x at approximate quantiles. A strip is searched for its own rows first. That tells
+how far the nearest can be, and a row goes only to those other strips that its circle reaches. Within a strip, rows
+are in order of y, so a circle meets one stretch of them. Of rows at one place only the first few can be near any
+other, so a place with very many rows counts as one.
 """
 
 from __future__ import annotations
@@ -16,66 +16,82 @@ from pyspark.sql import functions as F
 from valuekit.operators.joins import checked_broadcast
 from valuekit.workspace import Workspace
 
-#: Rows that a block should hold.
+#: Places of a strip that are compared with each other to begin with. Where rows lie evenly, they fill a square.
 BLOCK_ROWS = 250
-#: Neighbouring blocks of a strip that are searched in one call, because each call costs as much as several blocks.
-CALL_BLOCKS = 32
-#: Most cuts along one axis, less one; blocks grow beyond its square times BLOCK_ROWS rows a group.
+#: Most strips of a group; they grow wider beyond its square times BLOCK_ROWS rows.
 MOST_CUTS = 1000
 #: Distances held at once by a task.
-DISTANCES = 2_000_000
+DISTANCES = 250_000
 NEAR = "array<struct<distance: double, id: bigint, value: double>>"
 
 
 def _search(places: pa.Table, rows: pa.Table, keys: list[str], count: int) -> pa.Table:
-    """``near`` of each place: the ``count`` nearest of the ``rows`` in its slice, ties to the smaller id; ``reach`` is the last one's distance.
+    """``near`` of each place: the ``count`` nearest of the ``rows`` within its ``reach``, ties to the smaller id.
 
-    Places in a slice without rows are left out.
+    ``reach`` becomes the distance of the last one, or infinite if there are fewer. Places without any are left out.
     """
-    places, rows = places.sort_by("slice"), rows.sort_by([("slice", "ascending"), ("id", "ascending")])
-    (px, py), (x, y) = ([table[c].to_numpy() for c in "xy"] for table in (places, rows))
-    searched, held = places["slice"].to_numpy(), rows["slice"].to_numpy()
-    slices = np.unique(searched)
-    bounds = np.stack([np.searchsorted(table, slices, side=side) for table in (searched, held) for side in ("left", "right")], axis=1).tolist()
+    rows = rows.sort_by("y")
+    px, py, reach = (places[c].to_numpy() for c in ["x", "y", "reach"])
+    x, y, ids = (rows[c].to_numpy() for c in ["x", "y", "id"])
+    wide = _widened(reach, np.abs(py))
+    first = np.searchsorted(y, py - wide)
+    sizes = np.searchsorted(y, py + wide, side="right") - first
+    ends = np.cumsum(sizes)
     which, chosen, far = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
-    sizes, reach = [np.zeros(1, np.int64)], [np.empty(0)]
-    for start, end, first, last in bounds:
-        each = min(count, last - first)
-        step = max(1, DISTANCES // max(1, last - first))
-        for at in range(start, end if each else start, step):
-            to = min(at + step, end)
-            apart = np.sqrt((px[at:to, None] - x[first:last]) ** 2 + (py[at:to, None] - y[first:last]) ** 2)
-            # Sort only those as near as the last one wanted, equal distances included. They come in order of their ids.
-            place, row = np.nonzero(apart <= np.partition(apart, each - 1, axis=1)[:, each - 1 : each])
-            near = apart[place, row]
-            order = np.lexsort((near, place))[np.searchsorted(place, np.arange(to - at))[:, None] + np.arange(each)]
-            which.append(np.arange(at, to))
-            chosen.append(first + row[order].ravel())
-            far.append(near[order].ravel())
-            sizes.append(np.full(to - at, each))
-            reach.append(near[order[:, -1]] if each == count else np.full(to - at, np.inf))
-    found = rows.select(["id", "value"]).take(pa.array(np.concatenate(chosen)))
+    at = 0
+    while at < len(px):
+        done = ends[at] - sizes[at]
+        to = max(at + 1, int(np.searchsorted(ends, done + DISTANCES, side="right")))
+        place = np.repeat(np.arange(at, to), sizes[at:to])
+        row = np.arange(done, ends[to - 1]) + np.repeat((first - ends + sizes)[at:to], sizes[at:to])
+        apart = np.sqrt((px[place] - x[row]) ** 2 + (py[place] - y[row]) ** 2)
+        close = apart <= reach[place]
+        place, row, apart = place[close], row[close], apart[close]
+        order = np.lexsort((ids[row], apart, place))
+        order = order[np.arange(len(order)) - np.searchsorted(place, place) < count]
+        which.append(place[order])
+        chosen.append(row[order])
+        far.append(apart[order])
+        at = to
+    far, found = np.concatenate(far), rows.select(["id", "value"]).take(pa.array(np.concatenate(chosen)))
     near = pa.StructArray.from_arrays(
-        [pa.array(np.concatenate(far)), found["id"].combine_chunks(), found["value"].combine_chunks()], ["distance", "id", "value"]
+        [pa.array(far), found["id"].combine_chunks(), found["value"].combine_chunks()], ["distance", "id", "value"]
     )
-    lists = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), near)
-    places = places.select(keys).take(pa.array(np.concatenate(which)))
-    return places.append_column("reach", pa.array(np.concatenate(reach))).append_column("near", lists)
-
-
-def _search_own(rows: pa.Table, keys: list[str], count: int) -> pa.Table:
-    return _search(rows.select(keys).group_by(keys).aggregate([]), rows, keys, count)
-
-
-def _cuts(rows: DataFrame, keys: list[str], axis: str, parts: Column) -> DataFrame:
-    """Per group, values that cut ``axis`` into about ``parts`` (a column over the count ``n``) equal shares."""
-    grid = F.percentile_approx(axis, [i / MOST_CUTS for i in range(1, MOST_CUTS)], 10 * MOST_CUTS)
-    counted = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), grid.alias("grid"))
-    counted = counted.withColumn("parts", F.least(F.lit(MOST_CUTS), F.ceil(parts)).cast("int"))
+    which, sizes = np.unique(np.concatenate(which), return_counts=True)
+    ends = np.cumsum(sizes)
+    lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), near)
+    reach = np.where(sizes == count, far[ends - 1], np.inf)
+    return places.select(keys).take(pa.array(which)).append_column("reach", pa.array(reach)).append_column("near", lists)
+
+
+def _search_own(rows: pa.Table, keys: list[str], count: int, block_rows: int) -> pa.Table:
+    """:func:`_search` of a strip for all its own places."""
+    places = rows.select(keys).group_by(keys).aggregate([]).sort_by("y")
+    x, y = (places[c].to_numpy() for c in "xy")
+    reach = np.full(len(x), np.inf)
+    # The nearest rows are no farther than the nearest of a few places at about the same y.
+    for block in np.array_split(np.arange(len(x)), max(1, len(x) // block_rows)):
+        if len(block) >= count:
+            apart = np.sqrt((x[block, None] - x[block]) ** 2 + (y[block, None] - y[block]) ** 2)
+            reach[block] = np.partition(apart, count - 1, axis=1)[:, count - 1]
+    return _search(places.append_column("reach", pa.array(reach)), rows, keys, count)
+
+
+def _widened(reach, size):
+    """A little more than ``reach``, so that rounding hides no row on the circle; numbers or columns."""
+    return reach * (1 + 1e-9) + size * 1e-12
+
+
+def _strips(points: DataFrame, groups: list[str], block_rows: int) -> DataFrame:
+    """Per group, ``cuts`` of x into strips of about equal shares, as many as squares of ``block_rows`` rows lie side by side."""
+    grid = F.percentile_approx("x", [i / MOST_CUTS for i in range(1, MOST_CUTS)], 10 * MOST_CUTS)
+    counted = points.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), grid.alias("grid"))
+    counted = counted.withColumn("parts", F.least(F.lit(MOST_CUTS), F.ceil(F.sqrt(F.col("n") / block_rows))).cast("int"))
     spread = F.transform(
         F.sequence(F.lit(1), F.col("parts") - 1), lambda i: F.element_at("grid", F.floor(i * MOST_CUTS / F.col("parts")).cast("int"))
     )
-    return counted.select(*keys, F.when(F.col("parts") > 1, spread).otherwise(F.array().cast("array<double>")).alias(f"{axis}_cuts"))
+    cuts = F.when(F.col("parts") > 1, F.array_distinct(spread)).otherwise(F.array().cast("array<double>"))
+    return counted.select(*groups, cuts.alias("cuts"))
 
 
 def _place(cuts: str, value: Column) -> Column:
@@ -93,37 +109,26 @@ def nearest_rows(points: DataFrame, groups: list[str], k: int = 10, block_rows:
     if k < 1:
         raise ValueError("k must be at least 1")
     work = Workspace(points.sparkSession)
-    place, block = [*groups, "x", "y"], [*groups, "strip", "slice"]
+    place, strip = [*groups, "x", "y"], [*groups, "strip"]
+    strips = checked_broadcast(_strips(points, groups, block_rows))
     # One more than k, because a row finds itself too.
     ranked = points.select(*place, "id", "value").withColumn("at", F.row_number().over(Window.partitionBy(*place).orderBy("id")))
-    rows = work.write_parquet(ranked.where(F.col("at") <= k + 1).drop("at"), "nearest_rows_by_place")
-    strips = checked_broadcast(_cuts(rows, groups, "x", F.sqrt(F.col("n") / block_rows)))
-    in_strips = rows.join(strips, groups).withColumn("strip", _place("x_cuts", F.col("x"))).drop("x_cuts")
-    slices = checked_broadcast(_cuts(in_strips, [*groups, "strip"], "y", F.col("n") / block_rows))
-    dealt = in_strips.join(slices, [*groups, "strip"]).withColumn("slice", _place("y_cuts", F.col("y"))).drop("y_cuts")
-    blocks = work.write_parquet(dealt, "nearest_rows_in_blocks")
-
-    keys, call = [*block, "x", "y"], [*groups, "strip", "call"]
-    schema = ", ".join(f"`{c}` {kind}" for c, kind in blocks.select(*keys).dtypes) + f", reach double, near {NEAR}"
-    # Few bytes but much work: a stated number of partitions keeps small blocks from being put into one task.
+    dealt = ranked.where(F.col("at") <= k + 1).drop("at").join(strips, groups).withColumn("strip", _place("cuts", F.col("x"))).drop("cuts")
+    rows = work.write_parquet(dealt, "nearest_rows_in_strips")
+
+    keys = [*strip, "x", "y"]
+    schema = ", ".join(f"`{c}` {kind}" for c, kind in rows.select(*keys).dtypes) + f", reach double, near {NEAR}"
+    # Few bytes but much work: a stated number of partitions keeps small strips from being put into one task.
     tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_call = lambda table: table.withColumn("call", F.floor(F.col("slice") / CALL_BLOCKS)).repartition(tasks, *call).groupBy(*call)
+    by_strip = lambda table: table.repartition(tasks, *strip).groupBy(*strip)
     own = work.write_parquet(
-        by_call(blocks).applyInArrow(lambda rows: _search_own(rows, keys, k + 1), schema), "nearest_in_own_block"
-    )
-    # A little wider than the distance, so that rounding hides no row on the circle.
-    wide = {axis: F.col("reach") * (1 + 1e-9) + F.abs(axis) * 1e-12 for axis in "xy"}
-
-    def reached(cuts: str, axis: str) -> Column:
-        return F.explode(F.sequence(_place(cuts, F.col(axis) - wide[axis]), _place(cuts, F.col(axis) + wide[axis])))
-
-    spread = own.drop("near").withColumnsRenamed({"strip": "own_strip", "slice": "own_slice"})
-    spread = spread.join(strips, groups).withColumn("strip", reached("x_cuts", "x")).drop("x_cuts")
-    spread = spread.join(slices, [*groups, "strip"]).withColumn("slice", reached("y_cuts", "y"))
-    sent = spread.where("strip <> own_strip OR slice <> own_slice").select(*keys)
-    other = by_call(sent).cogroup(by_call(blocks)).applyInArrow(
-        lambda places, rows: _search(places, rows, keys, k + 1), schema
+        by_strip(rows).applyInArrow(lambda rows: _search_own(rows, keys, k + 1, block_rows), schema), "nearest_in_own_strip"
     )
+    wide = _widened(F.col("reach"), F.abs("x"))
+    reached = F.sequence(_place("cuts", F.col("x") - wide), _place("cuts", F.col("x") + wide))
+    spread = own.drop("near").withColumnRenamed("strip", "own_strip").join(strips, groups).withColumn("strip", F.explode(reached))
+    sent = spread.where("strip <> own_strip").select(*keys, "reach")
+    other = by_strip(sent).cogroup(by_strip(rows)).applyInArrow(lambda places, rows: _search(places, rows, keys, k + 1), schema)
 
     found = own.select(*place, "near").unionByName(other.select(*place, "near")).groupBy(*place).agg(
         F.slice(F.sort_array(F.flatten(F.collect_list("near"))), 1, k + 1).alias("near")
