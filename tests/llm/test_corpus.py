@@ -97,6 +97,25 @@ def test_exact_copies(spark, odd):
     assert copies.exact_copies(odd.limit(0)).count() == copies.without_copies(odd.limit(0)).count() == 0
 
 
+def test_texts_with_the_same_ends(spark):
+    """Texts made up for the test: equal but for the middle or the case of A to Z, and one with a malformed byte."""
+    a, b = (("Start " * 20 + middle + " end" * 20).encode() for middle in ("one", "two"))
+    texts = [a, b, a.upper(), None, b"", b"x\xff", "x\ufffd".encode(), b"alone", b"twice", b"twice", "\u00c9".encode(), "\u00e9".encode()]
+    docs = spark.createDataFrame([(i if i != 7 else None, t) for i, t in enumerate(texts)] + [(8, b"twice")], "doc_id long, bytes binary")
+    docs = docs.selectExpr("doc_id", "cast(bytes AS string) AS text")
+    got = sorted((-1 if r.doc_id is None else r.doc_id, r.keep_id, r.group_size, r.kept) for r in copies.exact_copies(docs).collect())
+    assert got == [
+        (-1, None, 1, True), (0, 0, 2, True), (1, 1, 1, True), (2, 0, 2, False), (3, 3, 2, True), (4, 3, 2, False), (5, 5, 2, True),
+        (6, 5, 2, False), (8, 8, 3, False), (8, 8, 3, True), (9, 8, 3, False), (10, 10, 1, True), (11, 11, 1, True),
+    ]
+
+
+def test_texts_without_copies_do_not_move(spark, odd):
+    plan = copies.exact_copies(odd)._jdf.queryExecution().executedPlan().toString()
+    assert "norm" in plan and "LeftSemi" in plan
+    assert not any("Exchange" in line and "norm" in line for line in plan.split("LeftSemi")[1].splitlines())
+
+
 def test_exact_copies_match_sql(spark, sf0001):
     import duckdb
 

op9_exact_dedup: sort only texts that may have a copy

Symptom: The query wrote 1160 MB of shuffle and read 1720 MB for 0.51 GB of documents.
Evidence: Every text moved whole twice, once to merge copies and once to be sorted, and was read a third time to choose the ranges. Only 38,068 of 256,410 documents share their length and both ends with another.
Fix: Documents are first counted by length and ends. Those that share them with another are merged, sorted and compared in full as before; the others have no copy. Texts with malformed bytes or replacement characters always go on to the sort.
Effect: at 0.6 GB of input CPU 301 -> 273 s, shuffle 1.41 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.81 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 102 -> 35 MB; at 6 GB of input CPU 1779 -> 1277 s, shuffle 14.11 -> 9.22 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 18.11 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 206 -> 136 MB; with hot keys, at 0.6 GB of input CPU 192 -> 224 s, shuffle 0.43 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.53 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 69 -> 35 MB.

@@ -1,6 +1,7 @@
 """Exact duplicates by sorting content.
 
-Texts are normalised by lower-casing A to Z. Copies are first merged within slices of the table, so a
+Texts are normalised by lower-casing A to Z. :func:`exact_copies` sorts only those that share their length and ends
+with another, because the rest have no copy. Copies are first merged within slices of the table, so a
 text that makes up a third of all rows reaches the sort as a handful of rows. Sampled splitters then
 range-partition the texts by their first characters, then a digest, so that no whole text is sampled. Each partition is
 sorted (spilling to disk as needed), and neighbours are compared in full. Everything runs in DataFrame expressions.
@@ -11,10 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from valuekit.operators.joins import checked_broadcast
 from valuekit.tables import read_table
 
 SLICES = 16
 PREFIX = 16
+#: Characters at each end of a text by which texts that may be equal are found.
+ENDS = 64
 
 EXACT_COPIES_SQL = """
 WITH digests AS (
@@ -38,6 +42,16 @@ def normalised(text: Column) -> Column:
     return F.translate(F.coalesce(text.cast("string"), F.lit("")), upper, upper.lower())
 
 
+def length_and_ends(text: Column) -> Column:
+    """A number that texts share if they are equal once normalised, and seldom otherwise.
+
+    Normalising turns malformed bytes into replacement characters, so all texts with either share one number.
+    """
+    valid = F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
+    first, last = (normalised(F.substring(valid, start, ENDS)) for start in (1, -ENDS))
+    return F.when(F.contains(valid, F.lit("\ufffd")), F.lit(0)).otherwise(F.xxhash64(F.octet_length(valid), first, last))
+
+
 def by_content(rows: DataFrame, norm: str) -> tuple[DataFrame, list[str]]:
     """Rows range-partitioned by content, and the columns by which equal texts are neighbours."""
     keys = {"__first": F.substring(norm, 1, PREFIX), "__digest": F.xxhash64(norm)}
@@ -54,7 +68,11 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     if keep not in ("smallest", "largest"):
         raise ValueError("keep is 'smallest' or 'largest'")
     pick = F.max if keep == "largest" else F.min
-    rows = docs.select(F.col(id_col).alias("doc_id"), normalised(F.col(text_col)).alias("norm"))
+    ends = length_and_ends(F.col(text_col)).alias("ends")
+    # The hint counts where there are too many to broadcast: then whole texts need no sort to find them.
+    shared = checked_broadcast(docs.select(ends).groupBy("ends").count().where("count > 1").select("ends").hint("shuffle_hash"))
+    alike = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), ends).join(shared, "ends", "left_semi")
+    rows = alike.select("doc_id", normalised(F.col("text")).alias("norm"))
     merged = rows.groupBy("norm", F.pmod(F.hash("doc_id"), F.lit(SLICES)).alias("slice")).agg(
         pick("doc_id").alias("best"), F.count(F.lit(1)).alias("n")
     )
@@ -71,16 +89,13 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         .where("place = 1")
         .drop("place")
     )
-    members = rows.select("doc_id", F.sha2("norm", 256).alias("text_sha256"))
+    members = docs.select(F.col(id_col).alias("doc_id"), F.sha2(normalised(F.col(text_col)), 256).alias("text_sha256"))
     again = Window.partitionBy("doc_id", "text_sha256").orderBy("doc_id")
-    return (
-        members.withColumn("copy", F.row_number().over(again))
-        .join(groups, "text_sha256")
-        .select(
-            "doc_id", "keep_id", "group_size",
-            (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("copy") == 1)).alias("kept"),
-            "text_sha256",
-        )
+    found = members.withColumn("copy", F.row_number().over(again)).join(groups, "text_sha256", "left")
+    alone = F.col("group_size").isNull()
+    return found.select(
+        "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        (alone | F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("copy") == 1)).alias("kept"), "text_sha256",
     )
 
 
